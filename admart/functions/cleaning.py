@@ -91,5 +91,5 @@ def split_list(col: str) -> Column:
 
     NULL stays NULL and an empty string gives an empty list.
     """
-    items = F.transform(F.split(F.col(col), ","), lambda x: F.trim(x))
+    items = F.transform(F.split(F.col(col), ","), lambda x: F.regexp_replace(x, r"^\s+|\s+$", ""))
     return F.when(F.col(col).isNull(), F.lit(None)).otherwise(F.filter(items, lambda x: x != F.lit("")))

@@ -288,18 +288,26 @@ def campaign_pacing(stg_campaigns: DataFrame, events: DataFrame, as_of_date: str
 
 
 def drill_to_events(events: DataFrame, dim_pubs: DataFrame, fact_rows: DataFrame) -> DataFrame:
-    """The staged events behind chosen fact rows (NULL-safe match on the whole grain)."""
-    from admart.plans.marts import fact_grain
+    """The staged events behind chosen fact rows (NULL-safe match on the whole grain).
+
+    Each event's grain is formed exactly as the fact forms it (publisher name
+    lookup with ``unknown``, NULL dimensions as ``unknown``) in side columns,
+    so the output keeps the staged values.  The chosen rows are few and are
+    broadcast only behind the size check of their source.
+    """
+    from admart.functions.cleaning import fill_unknown
+    from admart.plans.marts import with_publisher_names
     from admart.sources.schemas import FACT_DIMENSIONS
 
-    graded = fact_grain(events, dim_pubs)
+    named = with_publisher_names(events, dim_pubs)
+    grain = {"date": F.col("event_date"), "month": F.col("event_month"), **fill_unknown()}
+    graded = named.withColumns({f"_g_{c}": grain.get(c, F.col(c)) for c in FACT_DIMENSIONS})
     chosen = fact_rows.select(*[F.col(c).alias(f"_f_{c}") for c in FACT_DIMENSIONS], F.col("unique_key"))
     cond = None
     for c in FACT_DIMENSIONS:
-        term = graded[c].eqNullSafe(chosen[f"_f_{c}"])
+        term = F.col(f"_g_{c}").eqNullSafe(F.col(f"_f_{c}"))
         cond = term if cond is None else cond & term
-    matched = graded.join(chosen, cond, "inner")
-    return matched.select(*events.columns, "unique_key")
+    return graded.join(chosen, cond, "inner").select(*events.columns, "unique_key")
 
 
 def publisher_version_history(raw_publishers: DataFrame) -> DataFrame:

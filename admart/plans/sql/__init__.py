@@ -38,4 +38,6 @@ def statement(name: str) -> str:
     """A complete statement for ``name``: the base models as CTEs, then its query."""
     ctes = ",\n".join(f"{b} AS (\n{_text(b)}\n)" for b in BASE_MODELS)
     body = f"SELECT * FROM {name}" if name in BASE_MODELS else _text(name)
+    if body[:4].upper() == "WITH":
+        return f"WITH {ctes},\n{body[4:].lstrip()}"
     return f"WITH {ctes}\n{body}"
