@@ -255,3 +255,106 @@ def check_revenue_rules(spark: SparkSession, location: str) -> DataFrame:
 
 def data_quality_summary(spark: SparkSession, location: str) -> DataFrame:
     return quality.data_quality_summary(_models(spark, location), DEFAULT_RUN.as_of)
+
+
+# ---- jobs that store tables ------------------------------------------------------------
+# Each call works in a fresh database under the session's checkpoint folder and
+# returns rows read back from the stored tables.
+from admart.config import RunConfig as _Run  # noqa: E402
+from admart.plans import jobs  # noqa: E402
+from admart.session import new_work_dir  # noqa: E402
+from admart.sources.warehouse import Warehouse  # noqa: E402
+
+
+def _mart(spark: SparkSession, location: str, label: str) -> jobs.Mart:
+    from admart.sources.raw import RawTables
+
+    return jobs.Mart(Warehouse(spark, new_work_dir(spark, label)), RawTables.read(spark, location))
+
+
+def _incremental_pair(spark: SparkSession, location: str, label: str) -> jobs.Mart:
+    """Run 1: full build as of 2026-03-25 18:00; run 2: incremental as of 2026-03-31 18:00."""
+    mart = _mart(spark, location, label)
+    mart.build_dimensions()
+    mart.full_events(DEFAULT_RUN.at("2026-03-25 18:00:00"))
+    mart.full_fact()
+    run2 = DEFAULT_RUN.at("2026-03-31 18:00:00")
+    mart.incremental_events(run2)
+    mart.incremental_fact(run2)
+    return mart
+
+
+def stage_events_incremental(spark: SparkSession, location: str) -> DataFrame:
+    mart = _mart(spark, location, "stage-incremental")
+    mart.full_events(DEFAULT_RUN.at("2026-03-25 18:00:00"))
+    return mart.incremental_events(DEFAULT_RUN.at("2026-03-31 18:00:00"))
+
+
+def fact_daily_incremental(spark: SparkSession, location: str) -> DataFrame:
+    return _incremental_pair(spark, location, "fact-incremental").fact()
+
+
+def backfill_date_range(spark: SparkSession, location: str) -> DataFrame:
+    mart = _mart(spark, location, "backfill")
+    mart.full_events(DEFAULT_RUN.at("2026-03-20 18:00:00"))
+    return mart.backfill_events(DEFAULT_RUN.at("2026-03-31 18:00:00"), "2026-03-05", "2026-03-12")
+
+
+def check_unique_keys(spark: SparkSession, location: str) -> DataFrame:
+    mart = _incremental_pair(spark, location, "unique-keys")
+    wh = mart.warehouse
+    return quality.duplicate_keys(
+        {
+            "stg_ad_events": (wh.read("stg_ad_events"), "event_id"),
+            "fct_ad_events_daily": (wh.read("fct_ad_events_daily"), "unique_key"),
+            "stg_publishers": (wh.read("stg_publishers"), "publisher_id"),
+            "dim_publishers": (wh.read("dim_publishers"), "publisher_id"),
+            "stg_campaigns": (wh.read("stg_campaigns"), "campaign_id"),
+            "stg_ad_units": (wh.read("stg_ad_units"), "ad_unit_id"),
+        }
+    )
+
+
+def data_test_suite(spark: SparkSession, location: str) -> DataFrame:
+    mart = _mart(spark, location, "data-tests")
+    mart.build_dimensions()
+    mart.full_events(DEFAULT_RUN)
+    mart.full_fact()
+    results, _failed = mart.run_data_tests(DEFAULT_RUN)
+    return results
+
+
+def rebuild_all_history(spark: SparkSession, location: str) -> DataFrame:
+    return jobs.rebuild_all_history(_mart(spark, location, "rebuild"), DEFAULT_RUN)
+
+
+def daily_scheduled_run(spark: SparkSession, location: str) -> DataFrame:
+    mart = _mart(spark, location, "daily")
+    mart.build_dimensions()
+    mart.full_events(DEFAULT_RUN.at("2026-03-25 18:00:00"))
+    mart.full_fact()
+    return jobs.daily_scheduled_run(mart, DEFAULT_RUN.at("2026-03-31 18:00:00"))
+
+
+def _replay(spark: SparkSession, location: str) -> jobs.Mart:
+    import datetime as dt
+
+    mart = _mart(spark, location, "replay")
+    jobs.daily_run_replay(mart, dt.date(2026, 3, 10), dt.date(2026, 3, 31), "2026-03-01")
+    return mart
+
+
+def daily_run_replay(spark: SparkSession, location: str) -> DataFrame:
+    return _replay(spark, location).fact()
+
+
+def incremental_vs_full_drift(spark: SparkSession, location: str) -> DataFrame:
+    from admart.operators.filters import loaded_by
+    from admart.plans import marts as _marts
+    from admart.plans import staging as _staging
+
+    replay = _replay(spark, location)
+    run = DEFAULT_RUN
+    full_events = _staging.stage_events(loaded_by(replay.raw.events, run.as_of), run, "full")
+    dim = _marts.dim_publishers(_staging.stage_publishers(replay.raw.publishers))
+    return jobs.incremental_vs_full_drift(replay.fact(), _marts.fact_daily(full_events, dim))
