@@ -64,3 +64,13 @@ def stage_ad_units(raw_ad_units: DataFrame) -> DataFrame:
         *[c for c in raw_ad_units.columns if c != "created_at"],
         F.to_date("created_at").alias("created_at"),
     )
+
+
+def rebase_dates(df: DataFrame, cols: list[str], anchor: str, as_of: str) -> DataFrame:
+    """Shift date columns by the days from ``anchor`` to ``as_of`` (negative when earlier).
+
+    Used to line a stored campaign set up with a new run date: flight lengths
+    and the order of dates are unchanged.
+    """
+    shift = (dt.date.fromisoformat(as_of) - dt.date.fromisoformat(anchor)).days
+    return df.withColumns({c: F.date_add(F.col(c), F.lit(shift)) for c in cols})

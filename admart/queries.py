@@ -358,3 +358,87 @@ def incremental_vs_full_drift(spark: SparkSession, location: str) -> DataFrame:
     full_events = _staging.stage_events(loaded_by(replay.raw.events, run.as_of), run, "full")
     dim = _marts.dim_publishers(_staging.stage_publishers(replay.raw.publishers))
     return jobs.incremental_vs_full_drift(replay.fact(), _marts.fact_daily(full_events, dim))
+
+
+def upsert_staged_events(spark: SparkSession, location: str) -> DataFrame:
+    from admart.plans import upsert
+
+    mart = _mart(spark, location, "upsert")
+    log = upsert.CopyLog(mart.warehouse)
+    upsert.upsert_by_load_date(log, mart.raw.events)
+    return upsert.staged_view(log.current(), DEFAULT_RUN)
+
+
+def quarantine_invalid_events(spark: SparkSession, location: str) -> DataFrame:
+    from admart.sources import loading
+
+    mart = _mart(spark, location, "quarantine")
+    return loading.quarantine(mart.warehouse, mart.raw.events)
+
+
+def export_fact_csv(spark: SparkSession, location: str) -> DataFrame:
+    from admart.plans import export
+    from admart.sources.schemas import FACT_COLUMNS
+
+    target = new_work_dir(spark, "export") + "/fct_ad_events_daily_csv"
+    export.export_csv(_models(spark, location).fact, target)
+    return export.read_csv_text(spark, target, FACT_COLUMNS)
+
+
+def rebase_campaign_flights(spark: SparkSession, location: str) -> DataFrame:
+    from admart.plans.staging import rebase_dates
+
+    raw = _models(spark, location).raw.campaigns
+    return rebase_dates(raw, ["campaign_start_date", "campaign_end_date"], "2026-03-31", "2026-04-30")
+
+
+def linked_inventory_groups(spark: SparkSession, location: str) -> DataFrame:
+    from admart.plans import inventory
+
+    m = _models(spark, location)
+    ev = m.stg_events
+    links = inventory.inventory_links(
+        audits.audit_ad_unit_owner(ev, m.stg_ad_units),
+        audits.audit_domain_mismatch(ev, m.dim_publishers),
+        m.dim_publishers,
+    )
+    return inventory.linked_inventory_groups(links, 3)
+
+
+def approx_distinct_events_by_publisher_day(spark: SparkSession, location: str) -> DataFrame:
+    from admart.plans import approx
+
+    return approx.approx_distinct_events_by_publisher_day(_models(spark, location).raw.events)
+
+
+def approx_revenue_quantiles_by_format(spark: SparkSession, location: str) -> DataFrame:
+    from admart.plans import approx
+
+    m = _models(spark, location)
+    return approx.approx_revenue_quantiles_by_format(m.stg_events, m.stg_ad_units)
+
+
+def approx_top_sites(spark: SparkSession, location: str) -> DataFrame:
+    from admart.plans import approx
+
+    return approx.approx_top_sites(_models(spark, location).stg_events, 20)
+
+
+def click_anomaly_model(spark: SparkSession, location: str) -> DataFrame:
+    from admart.plans import learning
+
+    m = _models(spark, location)
+    return learning.click_anomaly_model(m.publisher_performance, m.dim_publishers)
+
+
+def daily_revenue_forecast(spark: SparkSession, location: str) -> DataFrame:
+    from admart.plans import learning
+
+    return learning.daily_revenue_forecast(_models(spark, location).fact)
+
+
+def publisher_traffic_clusters(spark: SparkSession, location: str) -> DataFrame:
+    from admart.plans import learning
+
+    m = _models(spark, location)
+    return learning.publisher_traffic_clusters(m.stg_events, m.dim_publishers)
