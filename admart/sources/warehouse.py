@@ -92,6 +92,9 @@ class Warehouse:
         if sort_by:
             shaped = shaped.sortWithinPartitions(*sort_by)
         shaped.write.insertInto(self.name(table))
+        # The rows may have been written through another session (a streaming
+        # micro-batch); drop this session's cached listing of the table.
+        self.spark.catalog.refreshTable(self.name(table))
 
     def replace_table(
         self,
@@ -119,6 +122,24 @@ class Warehouse:
             specs = ", ".join(f"PARTITION (`{column}` = '{p.split('=', 1)[1]}')" for p in sorted(present))
             self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS {specs}")
 
+    def drop_partitions(self, table: str, column: str, values: list) -> None:
+        """Drop the stored partitions of ``column`` holding any of ``values``."""
+        wanted = {f"{column}={v}" for v in values}
+        present = sorted(p for p in self.partitions(table) if p in wanted)
+        if present:
+            specs = ", ".join(f"PARTITION (`{column}` = '{p.split('=', 1)[1]}')" for p in present)
+            self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS {specs}")
+
+    def replace_dates(
+        self, df: DataFrame, table: str, column: str, dates: list[dt.date], sort_by: Sequence[str] = ()
+    ) -> None:
+        """Replace the partitions of an explicit set of dates (rows of other dates are rejected)."""
+        if not dates:
+            return
+        inside = df.filter(F.col(column).isin(*[F.lit(d) for d in dates]))
+        self.drop_partitions(table, column, [d.isoformat() for d in dates])
+        self.append(inside, table, column, sort_by)
+
     def replace_date_range(
         self,
         df: DataFrame,
