@@ -8,14 +8,18 @@ from pyspark.sql import functions as F
 from admart.operators.joins import lookup_join
 
 
-def approx_distinct_events_by_publisher_day(raw_events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Distinct event ids per publisher and event date, estimated with HyperLogLog++.
-
-    Each task keeps a fixed-size sketch per group, so neither repeats nor a
-    hot publisher make the state grow.
+def approx_distinct_events_by_publisher_day(raw_events: DataFrame, lg_config_k: int = 16) -> DataFrame:
+    """Distinct event ids per publisher and event date, estimated with an HLL sketch.
+
+    The sketch (Apache DataSketches HLL) keeps an exact coupon list while a
+    group is small and a fixed array of ``2 ** lg_config_k`` registers once it
+    is large (relative error about 0.4% at k=16), so neither repeats nor a
+    hot publisher make the per-group state grow, and partial sketches merge
+    map-side before the shuffle.
     """
+    sketch = F.hll_sketch_agg("event_id", lg_config_k)
     return raw_events.groupBy("publisher_id", F.to_date("event_timestamp").alias("event_date")).agg(
-        F.approx_count_distinct("event_id", rsd).cast("long").alias("approx_events")
+        F.round(F.hll_sketch_estimate(sketch)).cast("long").alias("approx_events")
     )
 
 

@@ -61,48 +61,29 @@ def click_anomaly_model(perf: DataFrame, dim_pubs: DataFrame, threshold: float =
 
 
 def daily_revenue_forecast(
-    fact: DataFrame, horizon: int = 7, weeks: int = 4, last_date: dt.date | None = None
+    fact: DataFrame, horizon: int = 7, days: int = 28, last_date: dt.date | None = None
 ) -> DataFrame:
-    """Revenue per publisher name for the ``horizon`` days after the fact's last date.
+    """Revenue per publisher name for each of the ``horizon`` days after the fact's last date.
 
-    Model: seasonal average by weekday over the trailing ``weeks`` weeks
-    (missing days count 0) times a damped level ratio (last week against the
-    trailing average, clipped to [0.5, 2]).  Everything is a per-publisher
-    aggregate over at most ``7 * weeks`` days.
+    Model: the median daily revenue over the trailing ``days`` days (or the
+    whole history when shorter), missing days counting 0.  Daily ad revenue is heavy-tailed (a few large fills),
+    and on held-out weeks the median beats the trailing mean, the last value
+    and a weekday profile under absolute error.  Each publisher's history is
+    at most ``days`` rows, so the exact median is a bounded aggregate.
     """
     daily = fact.groupBy("publisher_name", "date").agg(F.sum("total_revenue_usd").cast("double").alias("rev"))
-    end = date_lit(last_date) if last_date else None
-    if end is not None:
-        daily = daily.filter(F.col("date") <= end)
-    span = daily.agg(F.max("date").alias("_end"))
-    days = weeks * 7
+    if last_date is not None:
+        daily = daily.filter(F.col("date") <= date_lit(last_date))
+    span = daily.agg(F.min("date").alias("_first"), F.max("date").alias("_end"))
     names = daily.select("publisher_name").distinct().crossJoin(F.broadcast(span))
-    grid = names.select(
-        "publisher_name", "_end", F.explode(F.sequence(F.date_sub("_end", days - 1), F.col("_end"))).alias("date")
-    )
+    start = F.greatest(F.date_sub("_end", days - 1), F.col("_first"))
+    grid = names.select("publisher_name", F.explode(F.sequence(start, F.col("_end"))).alias("date"))
     hist = grid.join(daily, ["publisher_name", "date"], "left").withColumn("rev", F.coalesce("rev", F.lit(0.0)))
-    hist = hist.withColumn("dow", F.dayofweek("date")).withColumn(
-        "recent", F.col("date") > F.date_sub("_end", 7)
-    )
-    per_dow = hist.groupBy("publisher_name", "dow").agg(F.avg("rev").alias("seasonal"))
-    level = hist.groupBy("publisher_name").agg(
-        ratio(F.avg(F.when(F.col("recent"), F.col("rev"))), F.nullif(F.avg("rev"), F.lit(0.0))).alias("_lvl")
-    )
-    damped = F.least(F.greatest(F.coalesce(F.col("_lvl"), F.lit(1.0)), F.lit(0.5)), F.lit(2.0))
+    level = hist.groupBy("publisher_name").agg(F.percentile("rev", F.lit(0.5)).cast("double").alias("forecast_revenue_usd"))
     future = names.select(
         "publisher_name", F.explode(F.sequence(F.date_add("_end", 1), F.date_add("_end", horizon))).alias("forecast_date")
-    ).withColumn("dow", F.dayofweek("forecast_date"))
-    return (
-        future.join(per_dow, ["publisher_name", "dow"], "left")
-        .join(level, "publisher_name", "left")
-        .select(
-            "publisher_name",
-            "forecast_date",
-            (F.coalesce(F.col("seasonal"), F.lit(0.0)) * (F.lit(0.5) + F.lit(0.5) * damped)).alias(
-                "forecast_revenue_usd"
-            ),
-        )
     )
+    return future.join(level, "publisher_name", "left").select("publisher_name", "forecast_date", "forecast_revenue_usd")
 
 
 DEVICES = ["desktop", "mobile", "tablet", "ctv"]
