@@ -47,9 +47,14 @@ class Mart:
     def spark(self) -> SparkSession:
         return self.warehouse.spark
 
-    def visible(self, run: RunConfig) -> DataFrame:
-        """Raw event copies a run at ``run.as_of`` can see."""
-        return loaded_by(self.raw.events, run.as_of)
+    def visible(self, run: RunConfig, loaded_only: bool) -> DataFrame:
+        """Raw event copies a run works on.
+
+        ``loaded_only`` limits them to copies loaded at or before ``run.as_of``:
+        what a run at that time could have seen, used to replay or simulate
+        past runs over a table that has since received later loads.
+        """
+        return loaded_by(self.raw.events, run.as_of) if loaded_only else self.raw.events
 
     # ---- dimensions ---------------------------------------------------------------
     def build_dimensions(self) -> None:
@@ -67,20 +72,22 @@ class Mart:
         wh.replace_table(marts.dim_ad_units(stg_units, dim_pubs), "dim_ad_units", sort_by=["ad_unit_id"])
 
     # ---- events --------------------------------------------------------------------
-    def full_events(self, run: RunConfig) -> DataFrame:
-        """Recreate staged events from every visible copy dated from ``run.start_date``."""
-        df = staging.stage_events(self.visible(run), run, "full")
+    def full_events(self, run: RunConfig, loaded_only: bool = False) -> DataFrame:
+        """Recreate staged events from every copy dated from ``run.start_date``."""
+        df = staging.stage_events(self.visible(run, loaded_only), run, "full")
         return self.warehouse.replace_table(df, EVENTS, "event_date", EVENT_SORT)
 
-    def incremental_events(self, run: RunConfig) -> DataFrame:
+    def incremental_events(self, run: RunConfig, loaded_only: bool = False) -> DataFrame:
         """Replace the lookback window's dates of staged events."""
-        df = staging.stage_events(self.visible(run), run, "incremental")
+        df = staging.stage_events(self.visible(run, loaded_only), run, "incremental")
         self.warehouse.replace_date_range(df, EVENTS, "event_date", *run.window, sort_by=EVENT_SORT)
         return self.events()
 
-    def backfill_events(self, run: RunConfig, lo: str | dt.date, hi: str | dt.date) -> DataFrame:
+    def backfill_events(
+        self, run: RunConfig, lo: str | dt.date, hi: str | dt.date, loaded_only: bool = False
+    ) -> DataFrame:
         """Recompute an explicit past date range of staged events and replace it."""
-        df = staging.stage_events(self.visible(run), run, dates=(lo, hi))
+        df = staging.stage_events(self.visible(run, loaded_only), run, dates=(lo, hi))
         self.warehouse.replace_date_range(df, EVENTS, "event_date", lo, hi, sort_by=EVENT_SORT)
         return self.events()
 
@@ -181,7 +188,7 @@ def rebuild_all_history(mart: Mart, run: RunConfig) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def daily_scheduled_run(mart: Mart, run: RunConfig) -> DataFrame:
+def daily_scheduled_run(mart: Mart, run: RunConfig, loaded_only: bool = False) -> DataFrame:
     """The scheduled daily job.
 
     Dimensions are rebuilt first, then staging runs incrementally, then the
@@ -189,7 +196,7 @@ def daily_scheduled_run(mart: Mart, run: RunConfig) -> DataFrame:
     exposed as a SQL view.  Returns ``(table_name, rows)`` per model.
     """
     mart.build_dimensions()
-    mart.incremental_events(run)
+    mart.incremental_events(run, loaded_only)
     mart.incremental_fact(run)
     mart.run_data_tests(run)
     mart.publish_views()
@@ -229,10 +236,10 @@ def daily_run_replay(
         if day not in done:
             run = run_at(day)
             if day == first_day:
-                mart.full_events(run)
+                mart.full_events(run, loaded_only=True)
                 mart.full_fact()
             else:
-                mart.incremental_events(run)
+                mart.incremental_events(run, loaded_only=True)
                 mart.incremental_fact(run)
             wh.append(spark.createDataFrame([(day,)], "day date"), REPLAY_PROGRESS)
         day += dt.timedelta(days=1)

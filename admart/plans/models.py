@@ -26,6 +26,19 @@ class Models:
     def read(cls, spark: SparkSession, location: str, run: RunConfig | None = None) -> "Models":
         return cls(RawTables.read(spark, location), run)
 
+    def checkpointed(self) -> "Models":
+        """The same models with staged events and dimensions materialised once.
+
+        For jobs that read the staged tables many times (a summary of a dozen
+        audits): each is written to the shared checkpoint folder, so every
+        branch scans the result instead of re-running the deduplication, and
+        a lost executor recomputes nothing upstream.
+        """
+        m = Models(self.raw, self.run)
+        for name in ("stg_events", "dim_publishers", "stg_campaigns", "dim_campaigns", "stg_ad_units"):
+            setattr(m, name, getattr(self, name).checkpoint(eager=True))
+        return m
+
     @cached_property
     def stg_events(self) -> DataFrame:
         return staging.stage_events(self.raw.events, self.run, "full")

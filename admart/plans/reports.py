@@ -12,7 +12,6 @@ from admart.functions.cleaning import UNKNOWN
 from admart.functions.metrics import METRICS, event_measures, exact_sum, metric, ratio
 from admart.operators.joins import lookup_join
 from admart.operators.ranking import top_k_per_group
-from admart.operators.stats import exact_median
 
 ALL_METRICS = list(METRICS)
 
@@ -58,21 +57,24 @@ def average_daily_revenue(fact: DataFrame, lo: str, hi: str) -> DataFrame:
 def fill_rate_by_publisher(fact: DataFrame) -> DataFrame:
     """Fill rate per publisher name, ranked, with the gap from the overall rate.
 
-    The per-name aggregate is small (one row per publisher), so the overall
-    rate is a one-row aggregate joined back and the rank an unpartitioned
-    window over that aggregate only.
+    The fact is aggregated once per name; the overall rate and the rank are
+    unpartitioned windows over that small aggregate (one row per publisher),
+    so the fact is read a single time.
     """
     per = fact.groupBy("publisher_name").agg(
         F.sum("ad_requests").cast("long").alias("ad_requests"),
         F.sum("total_filled_impressions").cast("long").alias("filled_impressions"),
     )
-    overall = fact.agg(
-        ratio(F.sum("total_filled_impressions"), F.sum("ad_requests")).alias("overall_fill_rate")
-    )
-    rate = per.withColumn("fill_rate", ratio(F.col("filled_impressions"), F.col("ad_requests")))
-    ranked = rate.crossJoin(F.broadcast(overall)).withColumn(
-        "gap", F.col("fill_rate") - F.col("overall_fill_rate")
+    everyone = Window.partitionBy()
+    rate = per.withColumns(
+        {
+            "fill_rate": ratio(F.col("filled_impressions"), F.col("ad_requests")),
+            "overall_fill_rate": ratio(
+                F.sum("filled_impressions").over(everyone), F.sum("ad_requests").over(everyone)
+            ),
+        }
     )
+    ranked = rate.withColumn("gap", F.col("fill_rate") - F.col("overall_fill_rate"))
     w = Window.orderBy(F.col("fill_rate").desc_nulls_last())
     return ranked.withColumn("fill_rank", F.rank().over(w).cast("int")).select(
         "publisher_name", "ad_requests", "filled_impressions", "fill_rate", "overall_fill_rate", "gap", "fill_rank"
@@ -91,71 +93,87 @@ def fill_rate_by_ad_format(fact: DataFrame, stg_units: DataFrame) -> DataFrame:
 
 
 def top_publishers_by_revenue(fact: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` publisher names with most revenue, ties by name; share of all revenue."""
+    """The ``k`` publisher names with most revenue, ties by name; share of all revenue.
+
+    One aggregate per name; the grand total is a window over it, and the cut
+    is a top-k over the per-name rows only.
+    """
     per = fact.groupBy("publisher_name").agg(exact_sum("total_revenue_usd").alias("total_revenue_usd"))
-    total = fact.agg(F.sum("total_revenue_usd").cast("decimal(38,6)").alias("_all"))
-    top = per.orderBy(F.col("total_revenue_usd").desc_nulls_last(), F.col("publisher_name").asc()).limit(k)
-    w = Window.orderBy(F.col("total_revenue_usd").desc_nulls_last(), F.col("publisher_name").asc())
-    return (
-        top.crossJoin(F.broadcast(total))
-        .select(
-            F.row_number().over(w).cast("int").alias("revenue_rank"),
-            "publisher_name",
-            "total_revenue_usd",
-            ratio(F.col("total_revenue_usd"), F.nullif(F.col("_all"), F.lit(0))).alias("revenue_share"),
-        )
+    with_total = per.withColumn("_all", F.sum("total_revenue_usd").over(Window.partitionBy()))
+    order = [F.col("total_revenue_usd").desc_nulls_last(), F.col("publisher_name").asc()]
+    top = with_total.withColumn("revenue_rank", F.row_number().over(Window.orderBy(*order)).cast("int")).filter(
+        F.col("revenue_rank") <= k
+    )
+    return top.select(
+        "revenue_rank",
+        "publisher_name",
+        "total_revenue_usd",
+        ratio(F.col("total_revenue_usd"), F.nullif(F.col("_all"), F.lit(0))).alias("revenue_share"),
+    )
+
+
+def segment_clicks(fact: DataFrame) -> DataFrame:
+    """Clicks per date and (publisher, browser, country) segment, with the date's total and the median day."""
+    seg = fact.groupBy("date", "publisher_name", "browser", "country_code").agg(
+        F.sum("clicks").cast("long").alias("clicks")
     )
+    with_day = seg.withColumn("day_clicks", F.sum("clicks").over(Window.partitionBy("date")))
+    return with_day
 
 
 def daily_clicks(fact: DataFrame) -> DataFrame:
     return fact.groupBy("date").agg(F.sum("clicks").cast("long").alias("clicks"))
 
 
-def click_spikes(fact: DataFrame, factor: float = 2.0) -> DataFrame:
-    """Days whose clicks exceed ``factor`` times the median day.
-
-    The median is exact over the daily totals: one row per date, a bounded
-    input however large the fact grows.
-    """
-    daily = daily_clicks(fact)
-    med = exact_median(daily, [], "clicks", "median_clicks")
+def _spikes(daily: DataFrame, factor: float) -> DataFrame:
+    med = F.percentile(F.col("clicks"), F.lit(0.5)).over(Window.partitionBy()).cast("double")
     return (
-        daily.crossJoin(F.broadcast(med))
+        daily.withColumn("median_clicks", med)
         .filter(F.col("clicks") > F.lit(factor) * F.col("median_clicks"))
         .select(
             "date",
             "clicks",
             "median_clicks",
-            F.try_divide(F.col("clicks").cast("double"), F.nullif(F.col("median_clicks"), F.lit(0.0))).alias(
-                "ratio"
-            ),
+            F.try_divide(F.col("clicks").cast("double"), F.nullif(F.col("median_clicks"), F.lit(0.0))).alias("ratio"),
         )
     )
 
 
-def spike_drivers(fact: DataFrame, spikes: DataFrame, k: int = 3) -> DataFrame:
-    """Top ``k`` (publisher, browser, country) segments by clicks on each spike day."""
-    days = spikes.select("date")
-    on_days = fact.join(F.broadcast(days), "date", "left_semi")
-    totals = on_days.groupBy("date").agg(F.sum("clicks").alias("_day_clicks"))
-    seg = on_days.groupBy("date", "publisher_name", "browser", "country_code").agg(
-        F.sum("clicks").cast("long").alias("clicks")
-    )
+def click_spikes(fact: DataFrame, factor: float = 2.0) -> DataFrame:
+    """Days whose clicks exceed ``factor`` times the median day.
+
+    The median is exact over the daily totals (an unpartitioned window over
+    one row per date, a bounded input however large the fact grows).
+    """
+    return _spikes(daily_clicks(fact), factor)
+
+
+def spike_drivers(fact: DataFrame, factor: float = 2.0, k: int = 3) -> DataFrame:
+    """Top ``k`` (publisher, browser, country) segments by clicks on each spike day.
+
+    One segment aggregate of the fact feeds everything: the daily totals and
+    the spike test are derived from it, and the top-k per day is planned
+    with a partial ``WindowGroupLimit``.
+    """
+    seg = segment_clicks(fact)
+    daily = seg.groupBy("date").agg(F.first("day_clicks").alias("clicks"))
+    days = _spikes(daily, factor).select("date")
+    on_days = seg.join(F.broadcast(days), "date", "left_semi")
     top = top_k_per_group(
-        seg,
+        on_days,
         ["date"],
         [F.col("clicks").desc_nulls_last(), F.col("publisher_name").asc(), F.col("browser").asc(), F.col("country_code").asc()],
         k,
         "driver_rank",
     )
-    return top.join(totals, "date").select(
+    return top.select(
         "date",
         "driver_rank",
         "publisher_name",
         "browser",
         "country_code",
         "clicks",
-        ratio(F.col("clicks"), F.col("_day_clicks")).alias("share"),
+        ratio(F.col("clicks"), F.col("day_clicks")).alias("share"),
     )
 
 

@@ -108,7 +108,7 @@ def click_spikes(spark: SparkSession, location: str) -> DataFrame:
 
 def spike_drivers(spark: SparkSession, location: str) -> DataFrame:
     fact = _models(spark, location).fact
-    return reports.spike_drivers(fact, reports.click_spikes(fact, 2.0), 3)
+    return reports.spike_drivers(fact, 2.0, 3)
 
 
 def zero_click_publishers(spark: SparkSession, location: str) -> DataFrame:
@@ -127,7 +127,7 @@ def category_country_report(spark: SparkSession, location: str) -> DataFrame:
 
 
 def drill_to_events(spark: SparkSession, location: str) -> DataFrame:
-    m = _models(spark, location)
+    m = _models(spark, location).checkpointed()
     chosen = m.fact.filter(
         (F.col("date") == F.lit("2026-03-15").cast("date"))
         & (F.col("browser") == F.lit("Samsung Internet"))
@@ -147,7 +147,7 @@ def campaign_pacing(spark: SparkSession, location: str) -> DataFrame:
 
 
 def publisher_scorecard(spark: SparkSession, location: str) -> DataFrame:
-    m = _models(spark, location)
+    m = _models(spark, location).checkpointed()
     ev = m.stg_events
     return reports.publisher_scorecard(
         ev,
@@ -254,7 +254,7 @@ def check_revenue_rules(spark: SparkSession, location: str) -> DataFrame:
 
 
 def data_quality_summary(spark: SparkSession, location: str) -> DataFrame:
-    return quality.data_quality_summary(_models(spark, location), DEFAULT_RUN.as_of)
+    return quality.data_quality_summary(_models(spark, location).checkpointed(), DEFAULT_RUN.as_of)
 
 
 # ---- jobs that store tables ------------------------------------------------------------
@@ -276,18 +276,18 @@ def _incremental_pair(spark: SparkSession, location: str, label: str) -> jobs.Ma
     """Run 1: full build as of 2026-03-25 18:00; run 2: incremental as of 2026-03-31 18:00."""
     mart = _mart(spark, location, label)
     mart.build_dimensions()
-    mart.full_events(DEFAULT_RUN.at("2026-03-25 18:00:00"))
+    mart.full_events(DEFAULT_RUN.at("2026-03-25 18:00:00"), loaded_only=True)
     mart.full_fact()
     run2 = DEFAULT_RUN.at("2026-03-31 18:00:00")
-    mart.incremental_events(run2)
+    mart.incremental_events(run2, loaded_only=True)
     mart.incremental_fact(run2)
     return mart
 
 
 def stage_events_incremental(spark: SparkSession, location: str) -> DataFrame:
     mart = _mart(spark, location, "stage-incremental")
-    mart.full_events(DEFAULT_RUN.at("2026-03-25 18:00:00"))
-    return mart.incremental_events(DEFAULT_RUN.at("2026-03-31 18:00:00"))
+    mart.full_events(DEFAULT_RUN.at("2026-03-25 18:00:00"), loaded_only=True)
+    return mart.incremental_events(DEFAULT_RUN.at("2026-03-31 18:00:00"), loaded_only=True)
 
 
 def fact_daily_incremental(spark: SparkSession, location: str) -> DataFrame:
@@ -296,8 +296,8 @@ def fact_daily_incremental(spark: SparkSession, location: str) -> DataFrame:
 
 def backfill_date_range(spark: SparkSession, location: str) -> DataFrame:
     mart = _mart(spark, location, "backfill")
-    mart.full_events(DEFAULT_RUN.at("2026-03-20 18:00:00"))
-    return mart.backfill_events(DEFAULT_RUN.at("2026-03-31 18:00:00"), "2026-03-05", "2026-03-12")
+    mart.full_events(DEFAULT_RUN.at("2026-03-20 18:00:00"), loaded_only=True)
+    return mart.backfill_events(DEFAULT_RUN.at("2026-03-31 18:00:00"), "2026-03-05", "2026-03-12", loaded_only=True)
 
 
 def check_unique_keys(spark: SparkSession, location: str) -> DataFrame:
@@ -331,9 +331,9 @@ def rebuild_all_history(spark: SparkSession, location: str) -> DataFrame:
 def daily_scheduled_run(spark: SparkSession, location: str) -> DataFrame:
     mart = _mart(spark, location, "daily")
     mart.build_dimensions()
-    mart.full_events(DEFAULT_RUN.at("2026-03-25 18:00:00"))
+    mart.full_events(DEFAULT_RUN.at("2026-03-25 18:00:00"), loaded_only=True)
     mart.full_fact()
-    return jobs.daily_scheduled_run(mart, DEFAULT_RUN.at("2026-03-31 18:00:00"))
+    return jobs.daily_scheduled_run(mart, DEFAULT_RUN.at("2026-03-31 18:00:00"), loaded_only=True)
 
 
 def _replay(spark: SparkSession, location: str) -> jobs.Mart:

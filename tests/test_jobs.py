@@ -39,8 +39,8 @@ def test_correction_into_window_leaves_two_rows_until_full_refresh(spark):
               event("x", at="2026-03-25 10:00:00", loaded="2026-03-26 11:00:00")]
     mart = mart_with(spark, events)
     mart.build_dimensions()
-    mart.full_events(RUN.at("2026-03-20 12:00:00"))
-    mart.incremental_events(RUN)
+    mart.full_events(RUN.at("2026-03-20 12:00:00"), loaded_only=True)
+    mart.incremental_events(RUN, loaded_only=True)
     assert rows(mart.events(), "event_id", "event_date") == [("x", dt.date(2026, 3, 10)), ("x", dt.date(2026, 3, 25))]
     mart.full_events(RUN)
     assert rows(mart.events(), "event_id", "event_date") == [("x", dt.date(2026, 3, 25))]
@@ -52,11 +52,11 @@ def test_emptied_date_disappears_from_staging_and_fact(spark):
               event("old", at="2026-03-05 10:00:00")]
     mart = mart_with(spark, events)
     mart.build_dimensions()
-    mart.full_events(RUN.at("2026-03-22 18:00:00"))
+    mart.full_events(RUN.at("2026-03-22 18:00:00"), loaded_only=True)
     mart.full_fact()
     assert dt.date(2026, 3, 22) in {r.date for r in mart.fact().collect()}
     for _ in range(2):
-        mart.incremental_events(RUN)
+        mart.incremental_events(RUN, loaded_only=True)
         mart.incremental_fact(RUN)
     assert rows(mart.events(), "event_id", "event_date") == [("old", dt.date(2026, 3, 5)), ("only22", dt.date(2026, 3, 23))]
     assert sorted(r.date for r in mart.fact().collect()) == [dt.date(2026, 3, 5), dt.date(2026, 3, 23)]
