@@ -44,9 +44,20 @@ METRICS: dict[str, Callable[[], Column]] = {
 }
 
 
+# The metric file's labels, as aliases of the metrics above.
+METRIC_ALIASES = {
+    "sum_revenue": "revenue_usd",
+    "sum_impressions": "impressions",
+    "sum_viewable_impressions": "viewable_impressions",
+    "sum_ad_requests": "ad_requests",
+    "sum_filled_impressions": "filled_impressions",
+    "sum_clicks": "clicks",
+}
+
+
 def metric(name: str) -> Column:
     """The named metric's aggregate column, aliased to its name."""
-    return METRICS[name]().alias(name)
+    return METRICS[METRIC_ALIASES.get(name, name)]().alias(name)
 
 
 # The seven additive measures of one group of staged events, as the fact defines them.

@@ -29,3 +29,9 @@ def drop_future(df: DataFrame, ts_col: str, as_of: str) -> DataFrame:
 def loaded_by(df: DataFrame, as_of: str, loaded_col: str = "_loaded_at") -> DataFrame:
     """The copies a run at ``as_of`` could see: loaded at or before it."""
     return df.filter(F.col(loaded_col) <= ts_ntz(as_of))
+
+
+def lookback_filter(df: DataFrame, ts_col: str, as_of: str, days: int = 10) -> DataFrame:
+    """Rows dated from ``as_of``'s date minus ``days`` through that date, both ends included."""
+    end = dt.datetime.fromisoformat(as_of).date()
+    return date_range_filter(df, ts_col, end - dt.timedelta(days=days), end)

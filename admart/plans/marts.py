@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from admart.functions.cleaning import FACT_KEY_PARTS, UNKNOWN, fill_unknown, split_list, surrogate_key
 from admart.functions.metrics import event_measures
 from admart.operators.joins import lookup_join
-from admart.sources.schemas import FACT_COLUMNS, FACT_DIMENSIONS
+from admart.sources.schemas import FACT_COLUMNS, FACT_DIMENSIONS, FACT_MEASURES
 
 PUBLISHER_DIM_COLUMNS = [
     "publisher_id",
@@ -88,6 +88,47 @@ def fact_daily(events: DataFrame, dim_pubs: DataFrame) -> DataFrame:
     return grouped.withColumn("unique_key", surrogate_key(FACT_KEY_PARTS)).select(*FACT_COLUMNS)
 
 
+ROLLUP_DIMENSIONS = [
+    "event_date",
+    "event_month",
+    "publisher_id",
+    "site_domain",
+    "ad_unit_id",
+    "campaign_id",
+    "advertiser_id",
+    "device_type",
+    "country_code",
+    "browser",
+]
+
+
+def daily_rollup(events: DataFrame) -> DataFrame:
+    """The seven measures per date, publisher id and the other event dimensions."""
+    return events.groupBy(*ROLLUP_DIMENSIONS).agg(*event_measures())
+
+
+def regroup_measures(df: DataFrame, dims: list[str]) -> DataFrame:
+    """Sum already-aggregated measures again at a coarser grain (all seven add up)."""
+    return df.groupBy(*dims).agg(
+        *[F.sum(m).cast("long").alias(m) for m in FACT_MEASURES[:5]],
+        *[F.sum(m).cast("decimal(38,6)").alias(m) for m in FACT_MEASURES[5:]],
+    )
+
+
+def fact_daily_two_level(events: DataFrame, dim_pubs: DataFrame) -> DataFrame:
+    """The daily fact computed as roll-up by publisher id, name lookup, then regroup.
+
+    Equal to :func:`fact_daily`, which joins first and aggregates once (one
+    shuffle instead of two); kept for checking that equality.
+    """
+    rolled = daily_rollup(events)
+    named = with_publisher_names(rolled, dim_pubs).withColumns(fill_unknown()).withColumns(
+        {"date": F.col("event_date"), "month": F.col("event_month")}
+    )
+    grouped = regroup_measures(named, FACT_DIMENSIONS)
+    return grouped.withColumn("unique_key", surrogate_key(FACT_KEY_PARTS)).select(*FACT_COLUMNS)
+
+
 def fct_publisher_performance(events: DataFrame, dim_pubs: DataFrame) -> DataFrame:
     """Seven measures by date and publisher id, with the publisher's name and category."""
     daily = events.groupBy(F.col("event_date").alias("date"), "publisher_id").agg(*event_measures())

@@ -134,3 +134,24 @@ def test_targeting_lists_split_trim_and_drop_empty_items(spark):
     out = {r.campaign_id: (r.targeting_device_types, r.targeting_countries)
            for r in marts.dim_campaigns(staging.stage_campaigns(raw.campaigns)).collect()}
     assert out == {1: (["desktop", "Mobile"], []), 2: (None, ["US"])}
+
+
+def test_two_level_rollup_equals_single_aggregation(spark, data_root):
+    import os
+
+    m = Models.read(spark, os.path.join(data_root, "odd"))
+    one = m.fact
+    two = marts.fact_daily_two_level(m.stg_events, m.dim_publishers)
+    assert one.exceptAll(two).count() == 0 and two.exceptAll(one).count() == 0
+
+
+def test_metric_aliases_and_lookback_filter(spark):
+    from admart.operators.filters import lookback_filter
+
+    rows = [event("a", at="2026-03-18 23:00:00"), event("b", at="2026-03-19 01:00:00")]
+    raw = raw_tables(spark, rows)
+    kept = lookback_filter(raw.events, "event_timestamp", "2026-03-29 12:00:00", 10)
+    assert [r.event_id for r in kept.collect()] == ["b"]
+    fact = Models(raw, RUN).fact
+    r = reports.metric_query(fact, ["sum_revenue", "sum_clicks"]).collect()[0]
+    assert str(r.sum_revenue) == "0.02" and r.sum_clicks == 0
