@@ -57,19 +57,39 @@ class Mart:
         return loaded_by(self.raw.events, run.as_of) if loaded_only else self.raw.events
 
     # ---- dimensions ---------------------------------------------------------------
-    def build_dimensions(self) -> None:
-        """Recreate the staged and dimension tables from all raw dimension rows."""
+    def build_dimensions(self, only: Iterable[str] | None = None) -> None:
+        """Recreate the staged and dimension tables from all raw dimension rows.
+
+        ``only`` limits the rebuild to the named tables (with what they are
+        built from), for jobs that read just some of them.
+        """
+        wanted = set(only) if only is not None else set(DIMENSION_TABLES)
+        needs = {
+            "dim_publishers": {"stg_publishers"},
+            "dim_campaigns": {"stg_campaigns"},
+            "dim_ad_units": {"stg_ad_units", "stg_publishers", "dim_publishers"},
+        }
+        for t in list(wanted):
+            wanted |= needs.get(t, set())
         wh = self.warehouse
-        stg_pubs = wh.replace_table(staging.stage_publishers(self.raw.publishers), "stg_publishers", sort_by=["publisher_id"])
-        dim_pubs = wh.replace_table(marts.dim_publishers(stg_pubs), "dim_publishers", sort_by=["publisher_id"])
-        stg_camps = wh.replace_table(
-            staging.stage_campaigns(self.raw.campaigns), "stg_campaigns", sort_by=["advertiser_id", "campaign_id"]
-        )
-        wh.replace_table(marts.dim_campaigns(stg_camps), "dim_campaigns", sort_by=["campaign_id"])
-        stg_units = wh.replace_table(
-            staging.stage_ad_units(self.raw.ad_units), "stg_ad_units", sort_by=["publisher_id", "ad_unit_id"]
-        )
-        wh.replace_table(marts.dim_ad_units(stg_units, dim_pubs), "dim_ad_units", sort_by=["ad_unit_id"])
+        if "stg_publishers" in wanted:
+            stg_pubs = wh.replace_table(
+                staging.stage_publishers(self.raw.publishers), "stg_publishers", sort_by=["publisher_id"]
+            )
+        if "dim_publishers" in wanted:
+            dim_pubs = wh.replace_table(marts.dim_publishers(stg_pubs), "dim_publishers", sort_by=["publisher_id"])
+        if "stg_campaigns" in wanted:
+            stg_camps = wh.replace_table(
+                staging.stage_campaigns(self.raw.campaigns), "stg_campaigns", sort_by=["advertiser_id", "campaign_id"]
+            )
+        if "dim_campaigns" in wanted:
+            wh.replace_table(marts.dim_campaigns(stg_camps), "dim_campaigns", sort_by=["campaign_id"])
+        if "stg_ad_units" in wanted:
+            stg_units = wh.replace_table(
+                staging.stage_ad_units(self.raw.ad_units), "stg_ad_units", sort_by=["publisher_id", "ad_unit_id"]
+            )
+        if "dim_ad_units" in wanted:
+            wh.replace_table(marts.dim_ad_units(stg_units, dim_pubs), "dim_ad_units", sort_by=["ad_unit_id"])
 
     # ---- events --------------------------------------------------------------------
     def full_events(self, run: RunConfig, loaded_only: bool = False) -> DataFrame:

@@ -272,10 +272,10 @@ def _mart(spark: SparkSession, location: str, label: str) -> jobs.Mart:
     return jobs.Mart(Warehouse(spark, new_work_dir(spark, label)), RawTables.read(spark, location))
 
 
-def _incremental_pair(spark: SparkSession, location: str, label: str) -> jobs.Mart:
+def _incremental_pair(spark: SparkSession, location: str, label: str, dimensions=("dim_publishers",)) -> jobs.Mart:
     """Run 1: full build as of 2026-03-25 18:00; run 2: incremental as of 2026-03-31 18:00."""
     mart = _mart(spark, location, label)
-    mart.build_dimensions()
+    mart.build_dimensions(dimensions)
     mart.full_events(DEFAULT_RUN.at("2026-03-25 18:00:00"), loaded_only=True)
     mart.full_fact()
     run2 = DEFAULT_RUN.at("2026-03-31 18:00:00")
@@ -301,7 +301,9 @@ def backfill_date_range(spark: SparkSession, location: str) -> DataFrame:
 
 
 def check_unique_keys(spark: SparkSession, location: str) -> DataFrame:
-    mart = _incremental_pair(spark, location, "unique-keys")
+    mart = _incremental_pair(
+        spark, location, "unique-keys", ("stg_publishers", "dim_publishers", "stg_campaigns", "stg_ad_units")
+    )
     wh = mart.warehouse
     return quality.duplicate_keys(
         {
@@ -317,7 +319,7 @@ def check_unique_keys(spark: SparkSession, location: str) -> DataFrame:
 
 def data_test_suite(spark: SparkSession, location: str) -> DataFrame:
     mart = _mart(spark, location, "data-tests")
-    mart.build_dimensions()
+    mart.build_dimensions(("stg_publishers", "dim_publishers", "stg_campaigns", "stg_ad_units"))
     mart.full_events(DEFAULT_RUN)
     mart.full_fact()
     results, _failed = mart.run_data_tests(DEFAULT_RUN)
