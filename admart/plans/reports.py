@@ -404,3 +404,51 @@ def publisher_scorecard(
         F.coalesce(F.col("wrong_unit_events"), zero).alias("wrong_unit_events"),
         F.coalesce(F.col("orphan_campaign_events"), zero).alias("orphan_campaign_events"),
     )
+
+
+def yield_vs_floor(events: DataFrame, dim_pubs: DataFrame, stg_units: DataFrame) -> DataFrame:
+    """Floor enforcement per publisher and ad format: filled events priced below their bid floor.
+
+    One pass over the staged events with two size-checked lookups; the groups
+    are (publisher, format), so a hot publisher is combined map-side.
+    """
+    names = dim_pubs.select("publisher_id", "publisher_name")
+    units = stg_units.select("ad_unit_id", "ad_format")
+    filled = events.filter(F.col("is_filled") == 1)
+    joined = lookup_join(lookup_join(filled, names, "publisher_id", "left"), units, "ad_unit_id", "left")
+    below = F.col("revenue_usd") < F.col("bid_floor_usd")
+    per = joined.groupBy(F.coalesce(F.col("publisher_name"), F.lit(UNKNOWN)).alias("publisher_name"), "ad_format").agg(
+        F.count(F.lit(1)).alias("filled_events"),
+        F.count_if(below).alias("below_floor_events"),
+        exact_sum("revenue_usd").alias("revenue_usd"),
+        F.coalesce(F.sum(F.when(below, F.col("revenue_usd"))), F.lit(0)).cast("decimal(38,6)").alias("below_floor_revenue_usd"),
+        F.coalesce(F.sum(F.when(below, F.col("bid_floor_usd") - F.col("revenue_usd"))), F.lit(0))
+        .cast("decimal(38,6)")
+        .alias("shortfall_usd"),
+    )
+    return per.withColumn("below_floor_share", ratio(F.col("below_floor_events"), F.col("filled_events")))
+
+
+def revenue_by_historical_name(events: DataFrame, versions: DataFrame) -> DataFrame:
+    """Revenue per date and the publisher name in force when each event happened.
+
+    An as-of join: each event takes the publisher version whose interval
+    ``[valid_from, valid_to)`` holds its timestamp.  The join is an equi-join
+    on publisher id with a range condition, and a publisher has only a
+    handful of versions, so every event meets a bounded number of partners.
+    Events before a publisher's first version, or of unknown publishers, get
+    ``unknown``.
+    """
+    v = versions.select(
+        F.col("publisher_id").alias("_pid"), F.col("publisher_name").alias("_name"), "valid_from", "valid_to"
+    )
+    ts = F.col("event_timestamp")
+    cond = (
+        (F.col("publisher_id") == F.col("_pid"))
+        & (ts >= F.col("valid_from"))
+        & (F.col("valid_to").isNull() | (ts < F.col("valid_to")))
+    )
+    joined = lookup_join(events, v, cond, "left")
+    return joined.groupBy(
+        F.col("event_date").alias("date"), F.coalesce(F.col("_name"), F.lit(UNKNOWN)).alias("publisher_name")
+    ).agg(F.count(F.lit(1)).alias("ad_requests"), exact_sum("revenue_usd").alias("total_revenue_usd"))

@@ -444,3 +444,13 @@ def publisher_traffic_clusters(spark: SparkSession, location: str) -> DataFrame:
 
     m = _models(spark, location)
     return learning.publisher_traffic_clusters(m.stg_events, m.dim_publishers)
+
+
+def yield_vs_floor(spark: SparkSession, location: str) -> DataFrame:
+    m = _models(spark, location)
+    return reports.yield_vs_floor(m.stg_events, m.dim_publishers, m.stg_ad_units)
+
+
+def revenue_by_historical_name(spark: SparkSession, location: str) -> DataFrame:
+    m = _models(spark, location)
+    return reports.revenue_by_historical_name(m.stg_events, reports.publisher_version_history(m.raw.publishers))
