@@ -305,13 +305,16 @@ def campaign_pacing(stg_campaigns: DataFrame, events: DataFrame, as_of_date: str
     ).withColumn("pace_ratio", F.try_divide(F.col("spend_share"), F.nullif(F.col("expected_share"), F.lit(0.0))))
 
 
-def drill_to_events(events: DataFrame, dim_pubs: DataFrame, fact_rows: DataFrame) -> DataFrame:
+def drill_to_events(
+    events: DataFrame, dim_pubs: DataFrame, fact_rows: DataFrame, where: Column | None = None
+) -> DataFrame:
     """The staged events behind chosen fact rows (NULL-safe match on the whole grain).
 
     Each event's grain is formed exactly as the fact forms it (publisher name
     lookup with ``unknown``, NULL dimensions as ``unknown``) in side columns,
-    so the output keeps the staged values.  The chosen rows are few and are
-    broadcast only behind the size check of their source.
+    so the output keeps the staged values.  ``where``, the predicate that
+    chose the fact rows (over fact columns), is applied to the events' grain
+    too, so only candidate events reach the join instead of the whole table.
     """
     from admart.functions.cleaning import fill_unknown
     from admart.plans.marts import with_publisher_names
@@ -320,6 +323,11 @@ def drill_to_events(events: DataFrame, dim_pubs: DataFrame, fact_rows: DataFrame
     named = with_publisher_names(events, dim_pubs)
     grain = {"date": F.col("event_date"), "month": F.col("event_month"), **fill_unknown()}
     graded = named.withColumns({f"_g_{c}": grain.get(c, F.col(c)) for c in FACT_DIMENSIONS})
+    if where is not None:
+        as_fact = graded.select(
+            *[F.col(f"_g_{c}").alias(c) for c in FACT_DIMENSIONS], F.struct(*graded.columns).alias("_row")
+        )
+        graded = as_fact.filter(where).select("_row.*")
     chosen = fact_rows.select(*[F.col(c).alias(f"_f_{c}") for c in FACT_DIMENSIONS], F.col("unique_key"))
     cond = None
     for c in FACT_DIMENSIONS:

@@ -128,12 +128,12 @@ def category_country_report(spark: SparkSession, location: str) -> DataFrame:
 
 def drill_to_events(spark: SparkSession, location: str) -> DataFrame:
     m = _models(spark, location).checkpointed()
-    chosen = m.fact.filter(
+    pick = (
         (F.col("date") == F.lit("2026-03-15").cast("date"))
         & (F.col("browser") == F.lit("Samsung Internet"))
         & (F.col("country_code") == F.lit("br"))
     )
-    return reports.drill_to_events(m.stg_events, m.dim_publishers, chosen)
+    return reports.drill_to_events(m.stg_events, m.dim_publishers, m.fact.filter(pick), pick)
 
 
 def inventory_snapshot(spark: SparkSession, location: str) -> DataFrame:
