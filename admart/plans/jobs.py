@@ -142,13 +142,34 @@ class Mart:
     def models(self) -> dict[str, DataFrame]:
         return {t: self.warehouse.read(t) for t in MODEL_TABLES if self.warehouse.exists(t)}
 
-    def run_data_tests(self, run: RunConfig) -> tuple[DataFrame, bool]:
+    def build_model(self, table: str, run: RunConfig) -> DataFrame:
+        """Build one stored model (and what it reads), then run that model's declared tests."""
+        if table in ("stg_ad_events", "fct_ad_events_daily", "fct_publisher_performance"):
+            self.build_dimensions(("dim_publishers",))
+            self.full_events(run)
+            out = {
+                "stg_ad_events": self.events,
+                "fct_ad_events_daily": self.full_fact,
+                "fct_publisher_performance": self.full_performance,
+            }[table]()
+        else:
+            self.build_dimensions((table,))
+            out = self.warehouse.read(table)
+        if table in quality.DECLARED_TESTS:
+            self.run_data_tests(run, [table])
+        return out
+
+    def run_data_tests(self, run: RunConfig, models: Iterable[str] | None = None) -> tuple[DataFrame, bool]:
         """Run the declared tests on the stored models, store the results, and flag the run.
 
-        Results are stored per run date (replaced on a rerun).  Returns the
-        results and whether any test failed.
+        ``models`` limits the tests to some models (a single model's build
+        checks itself).  Results are stored per run date (replaced on a
+        rerun).  Returns the results and whether any test failed.
         """
-        results = quality.data_test_suite(self.models())
+        chosen = self.models()
+        if models is not None:
+            chosen = {m: df for m, df in chosen.items() if m in set(models)}
+        results = quality.data_test_suite(chosen)
         stamped = results.withColumns(
             {"run_as_of": ts_ntz(run.as_of), "run_date": date_lit(run.as_of_date)}
         )

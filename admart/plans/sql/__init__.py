@@ -1,7 +1,7 @@
-"""Reference SQL (DuckDB dialect) stating what each query returns.
+"""Expected-result statements (DuckDB dialect): what each query returns.
 
-The files here are independent statements of the query semantics, used by the
-tests to check the Spark jobs.  Base models are common table expressions that
+The files here are independent statements of the query semantics in plain
+SQL, used by the tests to check the Spark jobs row for row.  Base models are common table expressions that
 every statement may refer to by name: ``stage_events_full``,
 ``stage_publishers``, ``dim_publishers``, ``stage_campaigns``,
 ``stage_ad_units`` and ``fact_daily_full``.  The raw tables are views named

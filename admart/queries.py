@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from admart.config import RunConfig
-from admart.plans import audits, quality, reports
+from admart.plans import audits, jobs, quality, reports
 from admart.plans.models import Models
+from admart.session import new_work_dir
+from admart.sources.warehouse import Warehouse
 
 DEFAULT_RUN = RunConfig()
 
@@ -22,41 +24,48 @@ def _models(spark: SparkSession, location: str) -> Models:
     return Models.read(spark, location, DEFAULT_RUN)
 
 
-# ---- models -----------------------------------------------------------------
+# ---- models ----------------------------------------------------------------------------
+# Each model query runs the model's build: the table is replaced in a fresh
+# database under the checkpoint folder (date-partitioned where it has dates),
+# its declared tests run and are stored, and the stored rows are returned.
+def _build(spark: SparkSession, location: str, table: str) -> DataFrame:
+    return _mart(spark, location, table.replace("_", "-")).build_model(table, DEFAULT_RUN)
+
+
 def stage_events_full(spark: SparkSession, location: str) -> DataFrame:
-    return _models(spark, location).stg_events
+    return _build(spark, location, "stg_ad_events")
 
 
 def stage_publishers(spark: SparkSession, location: str) -> DataFrame:
-    return _models(spark, location).stg_publishers
+    return _build(spark, location, "stg_publishers")
 
 
 def dim_publishers(spark: SparkSession, location: str) -> DataFrame:
-    return _models(spark, location).dim_publishers
+    return _build(spark, location, "dim_publishers")
 
 
 def stage_campaigns(spark: SparkSession, location: str) -> DataFrame:
-    return _models(spark, location).stg_campaigns
+    return _build(spark, location, "stg_campaigns")
 
 
 def dim_campaigns(spark: SparkSession, location: str) -> DataFrame:
-    return _models(spark, location).dim_campaigns
+    return _build(spark, location, "dim_campaigns")
 
 
 def stage_ad_units(spark: SparkSession, location: str) -> DataFrame:
-    return _models(spark, location).stg_ad_units
+    return _build(spark, location, "stg_ad_units")
 
 
 def dim_ad_units(spark: SparkSession, location: str) -> DataFrame:
-    return _models(spark, location).dim_ad_units
+    return _build(spark, location, "dim_ad_units")
 
 
 def fact_daily_full(spark: SparkSession, location: str) -> DataFrame:
-    return _models(spark, location).fact
+    return _build(spark, location, "fct_ad_events_daily")
 
 
 def fct_publisher_performance(spark: SparkSession, location: str) -> DataFrame:
-    return _models(spark, location).publisher_performance
+    return _build(spark, location, "fct_publisher_performance")
 
 
 # ---- metrics and reports ----------------------------------------------------------
@@ -260,10 +269,6 @@ def data_quality_summary(spark: SparkSession, location: str) -> DataFrame:
 # ---- jobs that store tables ------------------------------------------------------------
 # Each call works in a fresh database under the session's checkpoint folder and
 # returns rows read back from the stored tables.
-from admart.config import RunConfig as _Run  # noqa: E402
-from admart.plans import jobs  # noqa: E402
-from admart.session import new_work_dir  # noqa: E402
-from admart.sources.warehouse import Warehouse  # noqa: E402
 
 
 def _mart(spark: SparkSession, location: str, label: str) -> jobs.Mart:

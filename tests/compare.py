@@ -1,4 +1,4 @@
-"""Helpers to compare a Spark result with a DuckDB reference statement."""
+"""Helpers to compare a Spark result with a DuckDB expected-result statement."""
 
 from __future__ import annotations
 
