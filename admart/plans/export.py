@@ -45,3 +45,21 @@ def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFra
     """Read exported files back with every field as text."""
     schema = T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
     return spark.read.options(**CSV_OPTIONS).option("multiLine", "true").schema(schema).csv(path)
+
+
+class ExportMismatch(RuntimeError):
+    """The files read back do not hold one row per exported row."""
+
+
+def export_and_verify(df: DataFrame, path: str) -> DataFrame:
+    """Export ``df`` as CSV, read the files back as text and check the row count.
+
+    ``df`` should be a stored table (cheap to count twice).  Returns the rows
+    read back.
+    """
+    export_csv(df, path)
+    back = read_csv_text(df.sparkSession, path, df.columns)
+    expected, got = df.count(), back.count()
+    if expected != got:
+        raise ExportMismatch(f"{path}: wrote {expected} rows, read back {got}")
+    return back

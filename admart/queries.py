@@ -387,9 +387,9 @@ def export_fact_csv(spark: SparkSession, location: str) -> DataFrame:
     from admart.plans import export
     from admart.sources.schemas import FACT_COLUMNS
 
-    target = new_work_dir(spark, "export") + "/fct_ad_events_daily_csv"
-    export.export_csv(_models(spark, location).fact, target)
-    return export.read_csv_text(spark, target, FACT_COLUMNS)
+    mart = _mart(spark, location, "export")
+    fact = mart.build_model("fct_ad_events_daily", DEFAULT_RUN).select(*FACT_COLUMNS)
+    return export.export_and_verify(fact, mart.warehouse.location + "/fct_ad_events_daily_csv")
 
 
 def rebase_campaign_flights(spark: SparkSession, location: str) -> DataFrame:

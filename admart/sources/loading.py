@@ -108,8 +108,23 @@ def split_valid(raw_events: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
-def quarantine(warehouse: Warehouse, raw_events: DataFrame, good_table: str = RAW_TABLE, bad_table: str = "quarantine") -> DataFrame:
-    """Write good copies to the raw table and bad copies, with reasons, to a quarantine table."""
-    good, bad = split_valid(raw_events.select(*RAW_EVENT_COLUMNS))
-    warehouse.replace_table(good, good_table)
-    return warehouse.replace_table(bad, bad_table)
+class QuarantineMismatch(RuntimeError):
+    """Good and bad copies do not add up to the input."""
+
+
+def quarantine(
+    warehouse: Warehouse, raw_events: DataFrame, good_table: str = RAW_TABLE, bad_table: str = "quarantine"
+) -> DataFrame:
+    """Write good copies to the raw table and bad copies, with reasons, to a quarantine table.
+
+    The input is scanned once per table; afterwards the stored row counts
+    are checked against the input count.  Returns the quarantined copies.
+    """
+    rows = raw_events.select(*RAW_EVENT_COLUMNS)
+    good, bad = split_valid(rows)
+    stored_good = warehouse.replace_table(good, good_table)
+    stored_bad = warehouse.replace_table(bad, bad_table)
+    n_in, n_good, n_bad = rows.count(), stored_good.count(), stored_bad.count()
+    if n_good + n_bad != n_in:
+        raise QuarantineMismatch(f"{n_good} good + {n_bad} bad copies != {n_in} input copies")
+    return stored_bad
