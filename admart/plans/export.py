@@ -22,16 +22,15 @@ CSV_OPTIONS = {
 
 
 def as_text(df: DataFrame) -> DataFrame:
-    """Render every column as text: dates yyyy-MM-dd, integers plain, decimals with their scale."""
+    """Render every column as text: dates yyyy-MM-dd, integers plain, decimals with their scale.
+
+    A decimal cast to text keeps all its scale digits and no exponent (a
+    scale of 6 always prints six places), so money is never rounded here.
+    """
     cols = []
     for f in df.schema.fields:
         c = F.col(f.name)
-        if isinstance(f.dataType, T.DateType):
-            c = F.date_format(c, "yyyy-MM-dd")
-        elif isinstance(f.dataType, T.DecimalType):
-            c = c.cast("string")
-        else:
-            c = c.cast("string")
+        c = F.date_format(c, "yyyy-MM-dd") if isinstance(f.dataType, T.DateType) else c.cast("string")
         cols.append(c.alias(f.name))
     return df.select(*cols)
 

@@ -8,7 +8,6 @@ import math
 import os
 
 import duckdb
-import pandas as pd
 
 TABLES = ["ad_events", "publishers", "campaigns", "ad_units"]
 

@@ -1,7 +1,6 @@
 """Stored tables: date-range replacement, incremental runs and the daily schedule."""
 
 import datetime as dt
-import os
 
 from pyspark.sql import functions as F
 
