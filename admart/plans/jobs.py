@@ -145,7 +145,8 @@ class Mart:
     def build_model(self, table: str, run: RunConfig) -> DataFrame:
         """Build one stored model (and what it reads), then run that model's declared tests."""
         if table in ("stg_ad_events", "fct_ad_events_daily", "fct_publisher_performance"):
-            self.build_dimensions(("dim_publishers",))
+            if table != "stg_ad_events":
+                self.build_dimensions(("dim_publishers",))
             self.full_events(run)
             out = {
                 "stg_ad_events": self.events,
@@ -170,17 +171,18 @@ class Mart:
         if models is not None:
             chosen = {m: df for m, df in chosen.items() if m in set(models)}
         results = quality.data_test_suite(chosen)
-        stamped = results.withColumns(
-            {"run_as_of": ts_ntz(run.as_of), "run_date": date_lit(run.as_of_date)}
-        )
-        self._store_for_run(stamped, TEST_RESULTS, run)
-        stored = self.warehouse.read(TEST_RESULTS).filter(F.col("run_date") == date_lit(run.as_of_date))
-        failed = stored.filter(F.col("failures") > 0).limit(1).count() > 0
+        # One row per declared test (at most twenty): small and bounded, so
+        # the outcome is read once and the stored copy and the flag share it.
+        outcome = results.collect()
+        failed = any(r.failures > 0 for r in outcome)
+        stamp = {"run_as_of": ts_ntz(run.as_of), "run_date": date_lit(run.as_of_date)}
+        stored = self.spark.createDataFrame(outcome, results.schema).withColumns(stamp)
+        self._store_for_run(stored, TEST_RESULTS, run)
         status = self.spark.createDataFrame(
             [("data_tests", "failed" if failed else "passed")], "job string, status string"
-        ).withColumns({"run_as_of": ts_ntz(run.as_of), "run_date": date_lit(run.as_of_date)})
+        ).withColumns(stamp)
         self._store_for_run(status, RUN_STATUS, run)
-        return stored.select("model", "column_name", "check", "failures"), failed
+        return self.spark.createDataFrame(outcome, results.schema), failed
 
     def _store_for_run(self, df: DataFrame, table: str, run: RunConfig) -> None:
         if not self.warehouse.exists(table):
