@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from admart.operators.graph import connected_components
@@ -36,7 +36,7 @@ def linked_inventory_groups(links: DataFrame, min_events: int = 3) -> DataFrame:
         .filter(F.col("n") >= min_events)
     )
     comps = connected_components(pairs, "src", "dst")
-    size = F.count(F.lit(1)).over(Window.partitionBy("component"))
-    return comps.select(
-        F.col("node").alias("publisher_id"), F.col("component").alias("group_id"), size.alias("group_size")
+    sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
+    return comps.join(sizes, "component").select(
+        F.col("node").alias("publisher_id"), F.col("component").alias("group_id"), "group_size"
     ).filter(F.col("group_size") >= 2)

@@ -138,10 +138,11 @@ def publisher_traffic_clusters(events: DataFrame, dim_pubs: DataFrame, k: int =
         )
     )
     with_dist = assigned.join(F.broadcast(center_df), "cluster").withColumn("distance", dist)
-    w = Window.partitionBy("cluster")
-    flagged = with_dist.withColumn(
-        "is_unusual",
-        F.col("distance") > F.avg("distance").over(w) + F.lit(2.0) * F.coalesce(F.stddev("distance").over(w), F.lit(0.0)),
+    spread = with_dist.groupBy("cluster").agg(
+        (F.avg("distance") + F.lit(2.0) * F.coalesce(F.stddev("distance"), F.lit(0.0))).alias("_limit")
+    )
+    flagged = with_dist.join(F.broadcast(spread), "cluster").withColumn(
+        "is_unusual", F.col("distance") > F.col("_limit")
     )
     names = dim_pubs.select("publisher_id", "publisher_name")
     return lookup_join(flagged, names, "publisher_id", "left").select(

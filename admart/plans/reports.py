@@ -11,7 +11,7 @@ from admart.config import date_lit
 from admart.functions.cleaning import UNKNOWN
 from admart.functions.metrics import METRICS, event_measures, exact_sum, metric, ratio
 from admart.operators.joins import lookup_join
-from admart.operators.ranking import top_k_per_group
+from admart.operators.ranking import distributed_rank, top_k_per_group
 
 ALL_METRICS = list(METRICS)
 
@@ -57,27 +57,25 @@ def average_daily_revenue(fact: DataFrame, lo: str, hi: str) -> DataFrame:
 def fill_rate_by_publisher(fact: DataFrame) -> DataFrame:
     """Fill rate per publisher name, ranked, with the gap from the overall rate.
 
-    The fact is aggregated once per name; the overall rate and the rank are
-    unpartitioned windows over that small aggregate (one row per publisher),
-    so the fact is read a single time.
+    The fact is aggregated once per name.  The overall rate is a one-row
+    aggregate of that (broadcast, a single row), and the rank is a
+    distributed rank, so no step gathers every publisher into one task.
     """
     per = fact.groupBy("publisher_name").agg(
         F.sum("ad_requests").cast("long").alias("ad_requests"),
         F.sum("total_filled_impressions").cast("long").alias("filled_impressions"),
     )
-    everyone = Window.partitionBy()
-    rate = per.withColumns(
-        {
-            "fill_rate": ratio(F.col("filled_impressions"), F.col("ad_requests")),
-            "overall_fill_rate": ratio(
-                F.sum("filled_impressions").over(everyone), F.sum("ad_requests").over(everyone)
-            ),
-        }
-    )
-    ranked = rate.withColumn("gap", F.col("fill_rate") - F.col("overall_fill_rate"))
-    w = Window.orderBy(F.col("fill_rate").desc_nulls_last())
-    return ranked.withColumn("fill_rank", F.rank().over(w).cast("int")).select(
-        "publisher_name", "ad_requests", "filled_impressions", "fill_rate", "overall_fill_rate", "gap", "fill_rank"
+    overall = per.agg(ratio(F.sum("filled_impressions"), F.sum("ad_requests")).alias("overall_fill_rate"))
+    rate = per.withColumn("fill_rate", ratio(F.col("filled_impressions"), F.col("ad_requests")))
+    ranked = distributed_rank(rate, "fill_rate", "fill_rank")
+    return ranked.crossJoin(F.broadcast(overall)).select(
+        "publisher_name",
+        "ad_requests",
+        "filled_impressions",
+        "fill_rate",
+        "overall_fill_rate",
+        (F.col("fill_rate") - F.col("overall_fill_rate")).alias("gap"),
+        "fill_rank",
     )
 
 
@@ -95,14 +93,16 @@ def fill_rate_by_ad_format(fact: DataFrame, stg_units: DataFrame) -> DataFrame:
 def top_publishers_by_revenue(fact: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` publisher names with most revenue, ties by name; share of all revenue.
 
-    One aggregate per name; the grand total is a window over it, and the cut
-    is a top-k over the per-name rows only.
+    One aggregate per name; the grand total is a one-row aggregate of it,
+    and the cut is a distributed top-k (each task keeps its own ``k``) before
+    the ``k`` survivors are numbered.
     """
     per = fact.groupBy("publisher_name").agg(exact_sum("total_revenue_usd").alias("total_revenue_usd"))
-    with_total = per.withColumn("_all", F.sum("total_revenue_usd").over(Window.partitionBy()))
+    total = per.agg(F.sum("total_revenue_usd").alias("_all"))
     order = [F.col("total_revenue_usd").desc_nulls_last(), F.col("publisher_name").asc()]
-    top = with_total.withColumn("revenue_rank", F.row_number().over(Window.orderBy(*order)).cast("int")).filter(
-        F.col("revenue_rank") <= k
+    cut = per.orderBy(*order).limit(k)
+    top = cut.withColumn("revenue_rank", F.row_number().over(Window.orderBy(*order)).cast("int")).crossJoin(
+        F.broadcast(total)
     )
     return top.select(
         "revenue_rank",
@@ -117,8 +117,8 @@ def segment_clicks(fact: DataFrame) -> DataFrame:
     seg = fact.groupBy("date", "publisher_name", "browser", "country_code").agg(
         F.sum("clicks").cast("long").alias("clicks")
     )
-    with_day = seg.withColumn("day_clicks", F.sum("clicks").over(Window.partitionBy("date")))
-    return with_day
+    days = seg.groupBy("date").agg(F.sum("clicks").alias("day_clicks"))
+    return seg.join(days, "date")
 
 
 def daily_clicks(fact: DataFrame) -> DataFrame:

@@ -155,3 +155,13 @@ def test_metric_aliases_and_lookback_filter(spark):
     fact = Models(raw, RUN).fact
     r = reports.metric_query(fact, ["sum_revenue", "sum_clicks"]).collect()[0]
     assert str(r.sum_revenue) == "0.02" and r.sum_clicks == 0
+
+
+def test_distributed_rank_matches_the_definition(spark):
+    from admart.operators.ranking import distributed_rank
+
+    values = [5.0, 3.0, 3.0, 9.0, 1.0, 9.0, 7.0, 3.0, 0.5] * 3
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id int, v double").repartition(4)
+    got = {r.id: r.rank for r in distributed_rank(df, "v", "rank").collect()}
+    for i, v in enumerate(values):
+        assert got[i] == 1 + sum(1 for w in values if w > v)
