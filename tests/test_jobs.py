@@ -97,3 +97,26 @@ def test_replay_resumes_after_a_stop(spark):
     # A second call finds every day done and changes nothing.
     assert rows(jobs.daily_run_replay(mart, dt.date(2026, 3, 10), dt.date(2026, 3, 24), "2026-03-01"), "date", "ad_requests") == expected
     assert sum(r[1] for r in expected) == 20
+
+
+def test_upsert_merges_batches_compacts_and_resumes(spark):
+    from admart.plans import upsert
+    from admart.operators.dedup import latest_by_key
+
+    events = [event("a", at="2026-03-10 10:00:00", loaded="2026-03-10 11:00:00"),
+              event("a", at="2026-03-12 10:00:00", loaded="2026-03-14 11:00:00", revenue="0.030000"),
+              event("b", at="2026-03-11 10:00:00", loaded="2026-03-11 11:00:00"),
+              event("b", at="2026-03-11 10:00:00", loaded="2026-03-11 11:00:00"),
+              event("c", at="2026-03-13 10:00:00", loaded="2026-03-20 11:00:00"),
+              event("a", at="2026-03-09 10:00:00", loaded="2026-03-12 09:00:00", revenue="0.050000")]
+    raw = raw_tables(spark, events)
+    wh = Warehouse(spark, new_work_dir(spark, "test-upsert"))
+    log = upsert.CopyLog(wh)
+    first = raw.events.filter(F.col("_loaded_at") < F.lit("2026-03-13").cast("timestamp_ntz"))
+    upsert.upsert_by_load_date(log, first, compact_every=2)
+    assert log.compacted_through() == dt.date(2026, 3, 12)
+    # A restart over all loads merges only the later batches.
+    upsert.upsert_by_load_date(log, raw.events, compact_every=2)
+    expected = latest_by_key(raw.events, ["event_id"], ["_loaded_at"])
+    assert sorted(map(tuple, log.current().collect())) == sorted(map(tuple, expected.collect()))
+    assert log.merged_batches() == set()
