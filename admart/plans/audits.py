@@ -195,6 +195,32 @@ def audit_off_target(events: DataFrame, dim_campaigns: DataFrame) -> DataFrame:
     return flagged.filter(F.col("off_device") | F.col("off_country"))
 
 
+def campaign_delivery_by_target(events: DataFrame, dim_campaigns: DataFrame) -> DataFrame:
+    """Delivered events per known campaign, split by whether they hit the targeting.
+
+    Uses the same rules as the off-target audit (case-insensitive, empty or
+    NULL lists and NULL event values never count as misses), aggregated per
+    campaign: one pass with a size-checked lookup and map-side combining.
+    """
+    lists = dim_campaigns.select(
+        "campaign_id",
+        F.col("targeting_device_types").alias("_devices"),
+        F.col("targeting_countries").alias("_countries"),
+    )
+    flagged = lookup_join(events, lists, "campaign_id", "inner").select(
+        "campaign_id",
+        _off_list("device_type", "_devices").alias("_off_d"),
+        _off_list("country_code", "_countries").alias("_off_c"),
+    )
+    per = flagged.groupBy("campaign_id").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_if(~F.col("_off_d") & ~F.col("_off_c")).alias("on_target_events"),
+        F.count_if(F.col("_off_d")).alias("off_device_events"),
+        F.count_if(F.col("_off_c")).alias("off_country_events"),
+    )
+    return per.withColumn("off_target_share", ratio(F.col("events") - F.col("on_target_events"), F.col("events")))
+
+
 def audit_inactive_units(events: DataFrame, stg_units: DataFrame) -> DataFrame:
     """Traffic on ad units whose newest version is inactive."""
     inactive = stg_units.filter(F.col("is_active") == 0).select("ad_unit_id")

@@ -459,3 +459,8 @@ def yield_vs_floor(spark: SparkSession, location: str) -> DataFrame:
 def revenue_by_historical_name(spark: SparkSession, location: str) -> DataFrame:
     m = _models(spark, location)
     return reports.revenue_by_historical_name(m.stg_events, reports.publisher_version_history(m.raw.publishers))
+
+
+def campaign_delivery_by_target(spark: SparkSession, location: str) -> DataFrame:
+    m = _models(spark, location)
+    return audits.campaign_delivery_by_target(m.stg_events, m.dim_campaigns)
