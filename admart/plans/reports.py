@@ -8,10 +8,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from admart.config import date_lit
-from admart.functions.cleaning import UNKNOWN
+from admart.functions.cleaning import UNKNOWN, clean_publisher_columns, fill_unknown
 from admart.functions.metrics import METRICS, event_measures, exact_sum, metric, ratio
+from admart.operators.dedup import latest_by_key
 from admart.operators.joins import lookup_join
 from admart.operators.ranking import distributed_rank, top_k_per_group
+from admart.plans.marts import with_publisher_names
+from admart.sources.schemas import FACT_DIMENSIONS
 
 ALL_METRICS = list(METRICS)
 
@@ -316,10 +319,6 @@ def drill_to_events(
     chose the fact rows (over fact columns), is applied to the events' grain
     too, so only candidate events reach the join instead of the whole table.
     """
-    from admart.functions.cleaning import fill_unknown
-    from admart.plans.marts import with_publisher_names
-    from admart.sources.schemas import FACT_DIMENSIONS
-
     named = with_publisher_names(events, dim_pubs)
     grain = {"date": F.col("event_date"), "month": F.col("event_month"), **fill_unknown()}
     graded = named.withColumns({f"_g_{c}": grain.get(c, F.col(c)) for c in FACT_DIMENSIONS})
@@ -342,9 +341,6 @@ def publisher_version_history(raw_publishers: DataFrame) -> DataFrame:
     One version per (publisher, updated_at): exact repeats count once and a
     tie keeps the greatest row.  ``valid_to`` is the next version's start.
     """
-    from admart.functions.cleaning import clean_publisher_columns
-    from admart.operators.dedup import latest_by_key
-
     versions = latest_by_key(raw_publishers, ["publisher_id", "updated_at"], []).select(*clean_publisher_columns())
     w = Window.partitionBy("publisher_id").orderBy("updated_at")
     nxt = F.lead("updated_at").over(w)

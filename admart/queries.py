@@ -8,13 +8,20 @@ as_of 2026-03-31 18:00:00, history from 2026-03-01, a ten-day lookback.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from admart.config import RunConfig
-from admart.plans import audits, jobs, quality, reports
+from admart.operators.filters import loaded_by
+from admart.plans import approx, audits, export, inventory, jobs, learning, marts, quality, reports, staging, upsert
 from admart.plans.models import Models
+from admart.plans.staging import rebase_dates
 from admart.session import new_work_dir
+from admart.sources import loading
+from admart.sources.raw import RawTables
+from admart.sources.schemas import FACT_COLUMNS
 from admart.sources.warehouse import Warehouse
 
 DEFAULT_RUN = RunConfig()
@@ -272,8 +279,6 @@ def data_quality_summary(spark: SparkSession, location: str) -> DataFrame:
 
 
 def _mart(spark: SparkSession, location: str, label: str) -> jobs.Mart:
-    from admart.sources.raw import RawTables
-
     return jobs.Mart(Warehouse(spark, new_work_dir(spark, label)), RawTables.read(spark, location))
 
 
@@ -344,8 +349,6 @@ def daily_scheduled_run(spark: SparkSession, location: str) -> DataFrame:
 
 
 def _replay(spark: SparkSession, location: str) -> jobs.Mart:
-    import datetime as dt
-
     mart = _mart(spark, location, "replay")
     jobs.daily_run_replay(mart, dt.date(2026, 3, 10), dt.date(2026, 3, 31), "2026-03-01")
     return mart
@@ -356,20 +359,14 @@ def daily_run_replay(spark: SparkSession, location: str) -> DataFrame:
 
 
 def incremental_vs_full_drift(spark: SparkSession, location: str) -> DataFrame:
-    from admart.operators.filters import loaded_by
-    from admart.plans import marts as _marts
-    from admart.plans import staging as _staging
-
     replay = _replay(spark, location)
     run = DEFAULT_RUN
-    full_events = _staging.stage_events(loaded_by(replay.raw.events, run.as_of), run, "full")
-    dim = _marts.dim_publishers(_staging.stage_publishers(replay.raw.publishers))
-    return jobs.incremental_vs_full_drift(replay.fact(), _marts.fact_daily(full_events, dim))
+    full_events = staging.stage_events(loaded_by(replay.raw.events, run.as_of), run, "full")
+    dim = marts.dim_publishers(staging.stage_publishers(replay.raw.publishers))
+    return jobs.incremental_vs_full_drift(replay.fact(), marts.fact_daily(full_events, dim))
 
 
 def upsert_staged_events(spark: SparkSession, location: str) -> DataFrame:
-    from admart.plans import upsert
-
     mart = _mart(spark, location, "upsert")
     log = upsert.CopyLog(mart.warehouse)
     upsert.upsert_by_load_date(log, mart.raw.events)
@@ -377,31 +374,22 @@ def upsert_staged_events(spark: SparkSession, location: str) -> DataFrame:
 
 
 def quarantine_invalid_events(spark: SparkSession, location: str) -> DataFrame:
-    from admart.sources import loading
-
     mart = _mart(spark, location, "quarantine")
     return loading.quarantine(mart.warehouse, mart.raw.events)
 
 
 def export_fact_csv(spark: SparkSession, location: str) -> DataFrame:
-    from admart.plans import export
-    from admart.sources.schemas import FACT_COLUMNS
-
     mart = _mart(spark, location, "export")
     fact = mart.build_model("fct_ad_events_daily", DEFAULT_RUN).select(*FACT_COLUMNS)
     return export.export_and_verify(fact, mart.warehouse.location + "/fct_ad_events_daily_csv")
 
 
 def rebase_campaign_flights(spark: SparkSession, location: str) -> DataFrame:
-    from admart.plans.staging import rebase_dates
-
     raw = _models(spark, location).raw.campaigns
     return rebase_dates(raw, ["campaign_start_date", "campaign_end_date"], "2026-03-31", "2026-04-30")
 
 
 def linked_inventory_groups(spark: SparkSession, location: str) -> DataFrame:
-    from admart.plans import inventory
-
     m = _models(spark, location)
     ev = m.stg_events
     links = inventory.inventory_links(
@@ -413,40 +401,28 @@ def linked_inventory_groups(spark: SparkSession, location: str) -> DataFrame:
 
 
 def approx_distinct_events_by_publisher_day(spark: SparkSession, location: str) -> DataFrame:
-    from admart.plans import approx
-
     return approx.approx_distinct_events_by_publisher_day(_models(spark, location).raw.events)
 
 
 def approx_revenue_quantiles_by_format(spark: SparkSession, location: str) -> DataFrame:
-    from admart.plans import approx
-
     m = _models(spark, location)
     return approx.approx_revenue_quantiles_by_format(m.stg_events, m.stg_ad_units)
 
 
 def approx_top_sites(spark: SparkSession, location: str) -> DataFrame:
-    from admart.plans import approx
-
     return approx.approx_top_sites(_models(spark, location).stg_events, 20)
 
 
 def click_anomaly_model(spark: SparkSession, location: str) -> DataFrame:
-    from admart.plans import learning
-
     m = _models(spark, location)
     return learning.click_anomaly_model(m.publisher_performance, m.dim_publishers)
 
 
 def daily_revenue_forecast(spark: SparkSession, location: str) -> DataFrame:
-    from admart.plans import learning
-
     return learning.daily_revenue_forecast(_models(spark, location).fact)
 
 
 def publisher_traffic_clusters(spark: SparkSession, location: str) -> DataFrame:
-    from admart.plans import learning
-
     m = _models(spark, location)
     return learning.publisher_traffic_clusters(m.stg_events, m.dim_publishers)
 
