@@ -103,9 +103,18 @@ class Warehouse:
         partition_by: str | None = None,
         sort_by: Sequence[str] = (),
     ) -> DataFrame:
-        """Rebuild a whole table from its query; returns the stored table in ``df``'s column order."""
-        self.create(df, table, partition_by)
-        self.append(df, table, partition_by, sort_by)
+        """Rebuild a whole table from its query; returns the stored table in ``df``'s column order.
+
+        The rows are written to a side table first and swapped in by a
+        catalog rename, so readers see the old table until the new one is
+        complete, and a failed write leaves the old table in place.
+        """
+        side = f"{table}__next"
+        self.create(df, side, partition_by)
+        self.append(df, side, partition_by, sort_by)
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
+        self.spark.sql(f"ALTER TABLE {self.name(side)} RENAME TO {self.name(table)}")
+        self.spark.catalog.refreshTable(self.name(table))
         return self.read(table, df.columns)
 
     # ---- date ranges ---------------------------------------------------------
