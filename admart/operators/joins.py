@@ -55,3 +55,13 @@ def lookup_join(
     """Join a large side to a dimension, broadcasting it only behind a size check."""
     right = F.broadcast(dim) if is_small(dim, max_bytes) else dim
     return df.join(right, on, how)
+
+
+def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Append the columns of a one-row aggregate (a total, a date span) to every row.
+
+    ``one_row`` must be a global aggregate, so it holds exactly one row: the
+    broadcast is bounded by construction and the join adds columns without
+    multiplying rows.
+    """
+    return df.crossJoin(F.broadcast(one_row))

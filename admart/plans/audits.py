@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from admart.config import ts_ntz
 from admart.functions.metrics import exact_sum, ratio
 from admart.functions.timefns import hour_bucket, hours_between
-from admart.operators.joins import lookup_join
+from admart.operators.joins import attach_row, lookup_join
 from admart.operators.stats import with_median_with_zeros
 
 SEGMENT = ["publisher_id", "country_code", "device_type", "browser"]
@@ -106,7 +106,7 @@ def audit_traffic_bursts(events: DataFrame, factor: float = 5.0, min_events: int
         F.count(F.lit(1)).alias("events")
     )
     span = events.agg(F.min("event_date").alias("_lo"), F.max("event_date").alias("_hi"))
-    with_span = counts.crossJoin(F.broadcast(span))
+    with_span = attach_row(counts, span)
     slots = F.datediff(F.col("_hi"), F.col("_lo")) + 1
     return _segment_bursts(with_span, "bucket_date", slots, factor, min_events)
 
@@ -116,7 +116,7 @@ def audit_hourly_bursts(events: DataFrame, factor: float = 5.0, min_events: int
     hourly = events.withColumn("bucket_start", hour_bucket(F.col("event_timestamp")))
     counts = hourly.groupBy(*SEGMENT, "bucket_start").agg(F.count(F.lit(1)).alias("events"))
     span = counts.agg(F.min("bucket_start").alias("_lo"), F.max("bucket_start").alias("_hi"))
-    with_span = counts.crossJoin(F.broadcast(span))
+    with_span = attach_row(counts, span)
     slots = F.timestamp_diff("HOUR", F.col("_lo"), F.col("_hi")) + 1
     return _segment_bursts(with_span, "bucket_start", slots, factor, min_events)
 

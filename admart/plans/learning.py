@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from admart.config import date_lit
 from admart.functions.metrics import ratio
-from admart.operators.joins import lookup_join
+from admart.operators.joins import attach_row, lookup_join
 
 # Robust z-score above which a day is flagged, and the MAD-to-sigma factor.
 ANOMALY_THRESHOLD = 3.5
@@ -27,7 +27,7 @@ def daily_series(perf: DataFrame, value: str, key: str = "publisher_id") -> Data
     """
     per = perf.groupBy(key, "date").agg(F.sum(value).alias(value))
     span = perf.agg(F.min("date").alias("_lo"), F.max("date").alias("_hi"))
-    keys = per.select(key).distinct().crossJoin(F.broadcast(span))
+    keys = attach_row(per.select(key).distinct(), span)
     grid = keys.select(key, F.explode(F.sequence("_lo", "_hi")).alias("date"))
     return grid.join(per, [key, "date"], "left").withColumn(value, F.coalesce(F.col(value), F.lit(0)))
 
@@ -75,7 +75,7 @@ def daily_revenue_forecast(
     if last_date is not None:
         daily = daily.filter(F.col("date") <= date_lit(last_date))
     span = daily.agg(F.min("date").alias("_first"), F.max("date").alias("_end"))
-    names = daily.select("publisher_name").distinct().crossJoin(F.broadcast(span))
+    names = attach_row(daily.select("publisher_name").distinct(), span)
     start = F.greatest(F.date_sub("_end", days - 1), F.col("_first"))
     grid = names.select("publisher_name", F.explode(F.sequence(start, F.col("_end"))).alias("date"))
     hist = grid.join(daily, ["publisher_name", "date"], "left").withColumn("rev", F.coalesce("rev", F.lit(0.0)))

@@ -11,7 +11,7 @@ from admart.config import date_lit
 from admart.functions.cleaning import UNKNOWN, clean_publisher_columns, fill_unknown
 from admart.functions.metrics import METRICS, event_measures, exact_sum, metric, ratio
 from admart.operators.dedup import latest_by_key
-from admart.operators.joins import lookup_join
+from admart.operators.joins import attach_row, lookup_join
 from admart.operators.ranking import distributed_rank, top_k_per_group
 from admart.plans.marts import with_publisher_names
 from admart.sources.schemas import FACT_DIMENSIONS
@@ -71,7 +71,7 @@ def fill_rate_by_publisher(fact: DataFrame) -> DataFrame:
     overall = per.agg(ratio(F.sum("filled_impressions"), F.sum("ad_requests")).alias("overall_fill_rate"))
     rate = per.withColumn("fill_rate", ratio(F.col("filled_impressions"), F.col("ad_requests")))
     ranked = distributed_rank(rate, "fill_rate", "fill_rank")
-    return ranked.crossJoin(F.broadcast(overall)).select(
+    return attach_row(ranked, overall).select(
         "publisher_name",
         "ad_requests",
         "filled_impressions",
@@ -104,9 +104,7 @@ def top_publishers_by_revenue(fact: DataFrame, k: int = 10) -> DataFrame:
     total = per.agg(F.sum("total_revenue_usd").alias("_all"))
     order = [F.col("total_revenue_usd").desc_nulls_last(), F.col("publisher_name").asc()]
     cut = per.orderBy(*order).limit(k)
-    top = cut.withColumn("revenue_rank", F.row_number().over(Window.orderBy(*order)).cast("int")).crossJoin(
-        F.broadcast(total)
-    )
+    top = attach_row(cut.withColumn("revenue_rank", F.row_number().over(Window.orderBy(*order)).cast("int")), total)
     return top.select(
         "revenue_rank",
         "publisher_name",
