@@ -68,6 +68,42 @@ def with_publisher_names(events: DataFrame, dim_pubs: DataFrame) -> DataFrame:
     ).drop("_pid", "_pname", "_pcat")
 
 
+def with_historical_names(events: DataFrame, versions: DataFrame) -> DataFrame:
+    """Staged events with the publisher name and category in force at the event's time.
+
+    An as-of join on version intervals ``[valid_from, valid_to)``: an
+    equi-join on publisher id with a range condition, where a publisher has
+    only a handful of versions.  No version in force gives ``unknown`` and a
+    NULL category, as for an unknown publisher.
+    """
+    v = versions.select(
+        F.col("publisher_id").alias("_pid"),
+        F.col("publisher_name").alias("_pname"),
+        F.col("publisher_category").alias("_pcat"),
+        "valid_from",
+        "valid_to",
+    )
+    ts = F.col("event_timestamp")
+    cond = (
+        (F.col("publisher_id") == F.col("_pid"))
+        & (ts >= F.col("valid_from"))
+        & (F.col("valid_to").isNull() | (ts < F.col("valid_to")))
+    )
+    joined = lookup_join(events, v, cond, "left")
+    return joined.withColumns(
+        {"publisher_name": F.coalesce(F.col("_pname"), F.lit(UNKNOWN)), "publisher_category": F.col("_pcat")}
+    ).drop("_pid", "_pname", "_pcat", "valid_from", "valid_to")
+
+
+def fact_daily_as_of_names(events: DataFrame, versions: DataFrame) -> DataFrame:
+    """The daily fact with each event under the publisher name in force when it happened."""
+    named = with_historical_names(events, versions).withColumns(fill_unknown()).withColumns(
+        {"date": F.col("event_date"), "month": F.col("event_month")}
+    )
+    grouped = named.groupBy(*FACT_DIMENSIONS).agg(*event_measures())
+    return grouped.withColumn("unique_key", surrogate_key(FACT_KEY_PARTS)).select(*FACT_COLUMNS)
+
+
 def fact_grain(events: DataFrame, dim_pubs: DataFrame) -> DataFrame:
     """Staged events with the fact's grain columns formed exactly as the fact forms them."""
     named = with_publisher_names(events, dim_pubs)

@@ -440,3 +440,8 @@ def revenue_by_historical_name(spark: SparkSession, location: str) -> DataFrame:
 def campaign_delivery_by_target(spark: SparkSession, location: str) -> DataFrame:
     m = _models(spark, location)
     return audits.campaign_delivery_by_target(m.stg_events, m.dim_campaigns)
+
+
+def fact_daily_as_of_names(spark: SparkSession, location: str) -> DataFrame:
+    m = _models(spark, location)
+    return marts.fact_daily_as_of_names(m.stg_events, reports.publisher_version_history(m.raw.publishers))
