@@ -46,3 +46,45 @@ def test_data_test_operators(spark):
     assert [r.parent for r in check_relationships(child, "parent", parent, "pid").collect()] == [99]
     broken = check_expression(child, F.col("flag") <= 1).collect()
     assert [r.id for r in broken] == [3]
+
+
+def test_latest_by_key_matches_brute_force_on_random_rows(spark):
+    rng = random.Random(11)
+    rows = []
+    for i in range(400):
+        key = f"k{rng.randint(0, 60)}"
+        ts = rng.choice([None, 1, 2, 3])
+        s = rng.choice([None, "a", "B", "b", "é"])
+        n = rng.choice([None, -1, 0, 5])
+        rows.append((key, ts, s, n))
+    rows += rows[:30]  # exact repeats
+    df = spark.createDataFrame(rows, "key string, ts int, s string, n int").repartition(7)
+
+    def rank(v):
+        return (v is not None, v if v is not None else 0)
+
+    expected = {}
+    for r in rows:
+        best = expected.get(r[0])
+        if best is None or tuple(rank(x) for x in r[1:]) > tuple(rank(x) for x in best[1:]):
+            expected[r[0]] = r
+    got = {tuple(r)[0]: tuple(r) for r in latest_by_key(df, ["key"], ["ts"]).collect()}
+    assert got == expected
+
+
+def test_lookup_join_gives_the_same_rows_with_or_without_broadcast(spark, data_root):
+    import os
+
+    from admart.operators.joins import is_small, lookup_join
+    from admart.plans.models import Models
+
+    m = Models.read(spark, os.path.join(data_root, "sf0.001"))
+    names = m.dim_publishers.select("publisher_id", "publisher_name")
+    assert is_small(names) and not is_small(names, max_bytes=1)
+    small = lookup_join(m.stg_events, names, "publisher_id", "left")
+    large = lookup_join(m.stg_events, names, "publisher_id", "left", max_bytes=1)
+    # Only the size-checked side carries a broadcast hint; past the bound the
+    # choice is left to Spark's planner and adaptive execution.
+    assert "broadcast" in small._jdf.queryExecution().logical().toString().lower()
+    assert "broadcast" not in large._jdf.queryExecution().logical().toString().lower()
+    assert sorted(map(tuple, small.collect())) == sorted(map(tuple, large.collect()))
