@@ -236,11 +236,19 @@ def daily_scheduled_run(mart: Mart, run: RunConfig, loaded_only: bool = False) -
 
     Dimensions are rebuilt first, then staging runs incrementally, then the
     fact (after staging has finished), then the data tests; every model is
-    exposed as a SQL view.  Returns ``(table_name, rows)`` per model.
+    exposed as a SQL view.  On the first run, when a table does not exist
+    yet, that table gets a full refresh from ``run.start_date`` instead.
+    Returns ``(table_name, rows)`` per model.
     """
     mart.build_dimensions()
-    mart.incremental_events(run, loaded_only)
-    mart.incremental_fact(run)
+    if mart.warehouse.exists(EVENTS):
+        mart.incremental_events(run, loaded_only)
+    else:
+        mart.full_events(run, loaded_only)
+    if mart.warehouse.exists(FACT):
+        mart.incremental_fact(run)
+    else:
+        mart.full_fact()
     mart.run_data_tests(run)
     mart.publish_views()
     return table_counts(mart, MODEL_TABLES)

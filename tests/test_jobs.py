@@ -120,3 +120,11 @@ def test_upsert_merges_batches_compacts_and_resumes(spark):
     expected = latest_by_key(raw.events, ["event_id"], ["_loaded_at"])
     assert sorted(map(tuple, log.current().collect())) == sorted(map(tuple, expected.collect()))
     assert log.merged_batches() == set()
+
+
+def test_first_daily_run_builds_everything_in_full(spark):
+    events = [event(f"e{i}", at=f"2026-03-{3 + i:02d} 10:00:00") for i in range(20)]
+    mart = mart_with(spark, events)
+    counts = dict(rows(jobs.daily_scheduled_run(mart, RUN), "table_name", "rows"))
+    # A full refresh keeps dates before the lookback window too.
+    assert counts["stg_ad_events"] == 20 and counts["fct_ad_events_daily"] == 20
