@@ -38,3 +38,13 @@ def test_model_build_stores_a_date_partitioned_table_and_its_checks(spark, data_
     assert mart.warehouse.partitions("fct_ad_events_daily")[0].startswith("date=")
     checks = {(r.column_name, r.check) for r in mart.warehouse.read(jobs.TEST_RESULTS).collect()}
     assert checks == {("unique_key", "unique"), ("unique_key", "not_null"), ("date", "not_null")}
+
+
+def test_fact_shuffles_events_once_to_deduplicate_and_once_to_aggregate(spark, data_root):
+    df = Models.read(spark, os.path.join(data_root, "sf0.001")).fact
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    # Three hash exchanges: event dedup, publisher-version dedup, final aggregate;
+    # the publisher names reach the events through one broadcast.
+    assert plan.count("Exchange hashpartitioning") == 3
+    assert plan.count("BroadcastExchange") == 1
+    assert "WindowGroupLimit" in plan
