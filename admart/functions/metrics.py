@@ -62,6 +62,7 @@ def metric(name: str) -> Column:
 
 # The seven additive measures of one group of staged events, as the fact defines them.
 def event_measures() -> list[Column]:
+    """The seven additive measures of a group of staged events, as the fact defines them."""
     et = F.col("event_type")
     return [
         F.count(F.lit(1)).alias("ad_requests"),

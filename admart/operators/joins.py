@@ -41,6 +41,7 @@ def input_bytes(df: DataFrame) -> int | None:
 
 
 def is_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_INPUT_BYTES) -> bool:
+    """Whether ``df`` is computed from at most ``max_bytes`` of input files."""
     size = input_bytes(df)
     return size is not None and size <= max_bytes
 

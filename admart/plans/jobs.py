@@ -324,4 +324,5 @@ def incremental_vs_full_drift(replay_fact: DataFrame, full_fact: DataFrame) -> D
 
 
 def run_config(as_of: str, base: RunConfig | None = None) -> RunConfig:
+    """A run configuration at ``as_of``, other arguments from ``base``."""
     return replace(base or RunConfig(), as_of=as_of)

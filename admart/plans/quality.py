@@ -97,6 +97,7 @@ def duplicate_keys(models: dict[str, tuple[DataFrame, str]]) -> DataFrame:
 
 
 def count_rows(name: str, df: DataFrame) -> DataFrame:
+    """``(check_name, findings)``: how many rows a check returns."""
     return df.agg(F.count(F.lit(1)).alias("findings")).select(F.lit(name).alias("check_name"), "findings")
 
 

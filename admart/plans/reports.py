@@ -123,6 +123,7 @@ def segment_clicks(fact: DataFrame) -> DataFrame:
 
 
 def daily_clicks(fact: DataFrame) -> DataFrame:
+    """Clicks per date."""
     return fact.groupBy("date").agg(F.sum("clicks").cast("long").alias("clicks"))
 
 

@@ -29,6 +29,7 @@ def _text(name: str) -> str:
 
 
 def available() -> list[str]:
+    """Names of the queries that have a statement."""
     return sorted(
         p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql")
     )

@@ -74,6 +74,7 @@ def load_event_files(
 
 
 def raw_table(warehouse: Warehouse, table: str = RAW_TABLE) -> DataFrame:
+    """The loaded raw events, in raw column order."""
     return warehouse.read(table, RAW_EVENT_COLUMNS)
 
 

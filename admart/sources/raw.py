@@ -15,6 +15,7 @@ from admart.sources.schemas import RAW
 
 
 def table_path(location: str, name: str) -> str:
+    """Path of a raw table's Parquet dataset under ``location``."""
     return f"{location.rstrip('/')}/{name}.parquet"
 
 
