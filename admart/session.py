@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "admart") -> SparkSession:
@@ -53,3 +53,14 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder name under the checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/admart-{label}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written as Parquet under the checkpoint folder and read again.
+
+    Cuts the lineage and computes the rows once: later readers, and tasks run
+    again after an executor is lost, read the files that every executor shares.
+    """
+    path = new_work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

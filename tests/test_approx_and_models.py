@@ -68,6 +68,11 @@ def test_components_match_union_find(spark):
     assert got == union_find(edges)
 
 
+def test_a_long_chain_is_one_component(spark):
+    chain = spark.range(1500).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst"))
+    assert [tuple(r) for r in connected_components(chain).groupBy("component").count().collect()] == [(0, 1501)]
+
+
 def test_linked_groups_use_only_pairs_with_enough_evidence(spark, data_root):
     out = Q.linked_inventory_groups(spark, location(data_root)).collect()
     groups = {}
