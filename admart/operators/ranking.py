@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from admart.session import stored
+
 
 def top_k_per_group(
     df: DataFrame,
@@ -40,23 +42,20 @@ def distributed_rank(df: DataFrame, col: str, out: str = "rank", descending: boo
     """``1 +`` the number of rows with a strictly better ``col`` (ties share a rank).
 
     Computed without a single-task window: the distinct values are range
-    partitioned in rank order, each partition's row count becomes an offset
-    (one small row per partition), and ranks inside a partition are
-    cumulative counts there.  Equal values always fall in the same range
-    partition, so ties never straddle a boundary.  NULL values rank last.
+    partitioned in rank order and stored with their partition's number, each
+    partition's row count becomes an offset (one small row per partition), and
+    ranks inside a partition are cumulative counts there.  Equal values always
+    fall in the same range partition, so ties never straddle a boundary.  NULL
+    values rank last.
     """
-    from pyspark.sql import Window as W
-
     order = F.col(col).desc_nulls_last() if descending else F.col(col).asc_nulls_last()
     counts = df.groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
-    ranged = counts.repartitionByRange(order).withColumn("_pid", F.spark_partition_id())
-    local = W.partitionBy("_pid").orderBy(order).rowsBetween(W.unboundedPreceding, -1)
+    ranged = stored(counts.repartitionByRange(order).withColumn("_pid", F.spark_partition_id()), "ranks")
+    local = Window.partitionBy("_pid").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     with_local = ranged.withColumn("_before", F.coalesce(F.sum("_n").over(local), F.lit(0)))
     totals = ranged.groupBy("_pid").agg(F.sum("_n").alias("_total"))
-    offsets = totals.withColumn(
-        "_offset",
-        F.coalesce(F.sum("_total").over(W.orderBy("_pid").rowsBetween(W.unboundedPreceding, -1)), F.lit(0)),
-    ).select("_pid", "_offset")
+    earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_pid", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_offset"))
     ranks = with_local.join(F.broadcast(offsets), "_pid").select(
         F.col(col).alias("_v"), (F.lit(1) + F.col("_offset") + F.col("_before")).cast("int").alias(out)
     )
