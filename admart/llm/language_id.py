@@ -49,7 +49,8 @@ def _grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         if 0 < i < NGRAM - 1:
             inside &= part != 0
     grams = (grams[inside] ^ (grams[inside] >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
-    return grams ^ (grams >> np.uint64(29)), owner[:n][inside]
+    # The first blank may be the end of the text before; the second character is always the text's own.
+    return grams ^ (grams >> np.uint64(29)), owner[1 : n + 1][inside]
 
 
 def _pieces(texts: pd.Series) -> Iterator[tuple[list[int], list[str]]]:

@@ -30,12 +30,14 @@ def matching_rule(rules: dict[str, str], host: Column, path: Column) -> Column:
 
     ``rules`` maps ``host/path`` to a verdict.
     """
-    out = F.lit(None).cast("struct<rule: string, verdict: string>")
-    for rule in sorted(rules, key=lambda r: (len(r), r)):
+    listed = []
+    for rule in sorted(rules, key=lambda r: (-len(r), r)):
         domain, slash, folder = rule.partition("/")
-        fits = ((host == domain) | F.endswith(host, F.lit("." + domain))) & F.startswith(path, F.lit(slash + folder))
-        out = F.when(fits, F.struct(F.lit(rule).alias("rule"), F.lit(rules[rule]).alias("verdict"))).otherwise(out)
-    return out
+        parts = {"rule": rule, "verdict": rules[rule], "domain": "." + domain, "folder": slash + folder}
+        listed.append(F.struct(*[F.lit(v).alias(k) for k, v in parts.items()]))
+    dotted = F.concat(F.lit("."), host)
+    fits = F.filter(F.array(*listed), lambda r: F.endswith(dotted, r["domain"]) & F.startswith(path, r["folder"]))
+    return F.get(fits, F.lit(0))
 
 
 def lexical_features(urls: DataFrame, url: str = "url") -> DataFrame:
