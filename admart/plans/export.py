@@ -41,9 +41,13 @@ def export_csv(df: DataFrame, path: str) -> None:
 
 
 def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Read exported files back with every field as text."""
+    """Read exported files back with every field as text.
+
+    NULL is an empty field without quotes and empty text one with quotes; a null
+    value that no text holds keeps the reader from taking both for NULL.
+    """
     schema = T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
-    return spark.read.options(**CSV_OPTIONS).option("multiLine", "true").schema(schema).csv(path)
+    return spark.read.options(**CSV_OPTIONS).option("nullValue", "\x00").option("multiLine", "true").schema(schema).csv(path)
 
 
 class ExportMismatch(RuntimeError):

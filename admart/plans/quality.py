@@ -60,12 +60,12 @@ def check_accepted_flags(stg_events: DataFrame, stg_units: DataFrame) -> DataFra
 
 def check_publisher_relationships(stg_events: DataFrame, dim_pubs: DataFrame) -> DataFrame:
     """Publisher ids of staged events missing from the publisher dimension."""
-    orphans = check_relationships(stg_events, "publisher_id", dim_pubs, "publisher_id")
-    return orphans.groupBy("publisher_id").agg(
+    by_publisher = stg_events.groupBy("publisher_id").agg(
         F.count(F.lit(1)).alias("events"),
         F.min("event_date").alias("first_date"),
         F.max("event_date").alias("last_date"),
     )
+    return check_relationships(by_publisher, "publisher_id", dim_pubs, "publisher_id")
 
 
 def check_revenue_rules(stg_events: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from admart.functions.metrics import METRICS, event_measures, exact_sum, metric,
 from admart.operators.dedup import latest_by_key
 from admart.operators.joins import attach_row, lookup_join
 from admart.operators.ranking import distributed_rank, top_k_per_group
+from admart.operators.union import union_segments
 from admart.plans.marts import with_publisher_names
 from admart.sources.schemas import FACT_DIMENSIONS
 
@@ -270,8 +271,7 @@ def inventory_snapshot(publishers: DataFrame, campaigns: DataFrame, ad_units: Da
         )
         for name, df in (("publishers", publishers), ("campaigns", campaigns), ("ad_units", ad_units))
     ]
-    snap = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    return chart_series(snap, "entity", "count_value", "sum")
+    return chart_series(union_segments(*parts), "entity", "count_value", "sum")
 
 
 def chart_series(df: DataFrame, x: str, y: str, agg: str = "sum", group_by: Sequence[str] = ()) -> DataFrame:

@@ -116,16 +116,23 @@ class QuarantineMismatch(RuntimeError):
 def quarantine(
     warehouse: Warehouse, raw_events: DataFrame, good_table: str = RAW_TABLE, bad_table: str = "quarantine"
 ) -> DataFrame:
-    """Write good copies to the raw table and bad copies, with reasons, to a quarantine table.
+    """Add good copies to the raw table and bad copies, with reasons, to a quarantine table.
 
-    The input is scanned once per table; afterwards the stored row counts
-    are checked against the input count.  Returns the quarantined copies.
+    Each call adds one delivery and keeps what the tables hold, also rows that
+    other loads put there.  The input is scanned once per table; afterwards the
+    added row counts are checked against the input count.  Returns all
+    quarantined copies.
     """
     rows = raw_events.select(*RAW_EVENT_COLUMNS)
     good, bad = split_valid(rows)
-    stored_good = warehouse.replace_table(good, good_table)
-    stored_bad = warehouse.replace_table(bad, bad_table)
-    n_in, n_good, n_bad = rows.count(), stored_good.count(), stored_bad.count()
+    added = []
+    for part, table in ((good, good_table), (bad, bad_table)):
+        if not warehouse.exists(table):
+            warehouse.create(part, table)
+        before = warehouse.read(table).count()
+        warehouse.append(part, table)
+        added.append(warehouse.read(table).count() - before)
+    n_in, (n_good, n_bad) = rows.count(), added
     if n_good + n_bad != n_in:
         raise QuarantineMismatch(f"{n_good} good + {n_bad} bad copies != {n_in} input copies")
-    return stored_bad
+    return warehouse.read(bad_table, bad.columns)

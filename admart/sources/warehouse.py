@@ -1,10 +1,11 @@
 """Stored tables: catalog-managed Parquet tables in one database.
 
 Tables are managed, so dropping a table or a partition also removes its
-files.  A date-partitioned table supports replacing a date range: the range's
-partitions are dropped, then the recomputed rows are appended, which empties
-dates that no longer have rows and is safe to repeat.  One writer at a time is
-assumed, as with the daily schedule.
+files.  A date-partitioned table supports replacing a date range: the
+recomputed rows are stored first, then replace the partitions they fall in, and
+last the range's dates that no longer have rows are dropped.  A query that
+fails leaves the table as it was, and repeating a replacement changes nothing.
+One writer at a time is assumed, as with the daily schedule.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from admart.session import stored
+
 _IDENT = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
 
@@ -68,7 +71,8 @@ class Warehouse:
         """(Re)create an empty table with ``df``'s schema, partition column last."""
         cols = [c for c in df.columns if c != partition_by] + ([partition_by] if partition_by else [])
         shaped = df.select(*cols)
-        part = f"PARTITIONED BY (`{partition_by}`)" if partition_by else ""
+        # An overwrite then replaces only the partitions it has rows for.
+        part = f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY (`{partition_by}`)" if partition_by else ""
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
         self.spark.sql(f"CREATE TABLE {self.name(table)} ({_ddl(shaped)}) USING parquet {part}")
 
@@ -78,9 +82,12 @@ class Warehouse:
         table: str,
         partition_by: str | None = None,
         sort_by: Sequence[str] = (),
+        overwrite: bool = False,
     ) -> None:
         """Append rows; positional, so columns are put in the table's order first.
 
+        ``overwrite`` replaces the partitions that the rows fall in.
+
         Partitioned writes are rebalanced on the partition column (adaptive
         execution splits large dates into several tasks) and sorted within
         each file for min/max skipping.
@@ -91,7 +98,7 @@ class Warehouse:
             shaped = shaped.hint("rebalance", partition_by)
         if sort_by:
             shaped = shaped.sortWithinPartitions(*sort_by)
-        shaped.write.insertInto(self.name(table))
+        shaped.write.insertInto(self.name(table), overwrite=overwrite)
         # The rows may have been written through another session (a streaming
         # micro-batch); drop this session's cached listing of the table.
         self.spark.catalog.refreshTable(self.name(table))
@@ -145,9 +152,11 @@ class Warehouse:
         """Replace the partitions of an explicit set of dates (rows of other dates are rejected)."""
         if not dates:
             return
-        inside = df.filter(F.col(column).isin(*[F.lit(d) for d in dates]))
-        self.drop_partitions(table, column, [d.isoformat() for d in dates])
-        self.append(inside, table, column, sort_by)
+        fresh = stored(df.filter(F.col(column).isin(*[F.lit(d) for d in dates])), "dates")
+        filled = {r[0] for r in fresh.select(column).distinct().collect()}
+        if filled:
+            self.append(fresh, table, column, sort_by, overwrite=True)
+        self.drop_partitions(table, column, [d.isoformat() for d in dates if d not in filled])
 
     def replace_date_range(
         self,
@@ -158,13 +167,10 @@ class Warehouse:
         hi: str | dt.date,
         sort_by: Sequence[str] = (),
     ) -> None:
-        """Delete a date range, then append its recomputed rows.
+        """Replace a date range with its recomputed rows.
 
         Rows of ``df`` outside the range are rejected, so other dates are never
         touched.  Dates in the range that get no new rows end up empty, and
         running the same replacement again gives the same table.
         """
-        lo_d, hi_d = _as_date(lo), _as_date(hi)
-        inside = df.filter(F.col(column).between(F.lit(lo_d), F.lit(hi_d)))
-        self.drop_dates(table, column, lo_d, hi_d)
-        self.append(inside, table, column, sort_by)
+        self.replace_dates(df, table, column, _days(_as_date(lo), _as_date(hi)), sort_by)

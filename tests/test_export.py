@@ -17,6 +17,7 @@ def test_csv_round_trip_keeps_every_value(spark):
         ("  spaced  ", dt.date(2026, 3, 3), 12345678901, None),
         ("Ñapa Ünïcode", dt.date(2026, 3, 4), -1, Decimal("0")),
         (None, dt.date(2026, 3, 5), 1, Decimal("1.100000")),
+        ("", dt.date(2026, 3, 6), 2, Decimal("1.100000")),
     ]
     df = spark.createDataFrame(rows, "name string, day date, n bigint, money decimal(38,6)")
     target = new_work_dir(spark, "test-export") + "/out"

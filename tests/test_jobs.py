@@ -2,10 +2,11 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from admart.config import RunConfig
-from admart.plans import jobs
+from admart.plans import jobs, upsert
 from admart.session import new_work_dir
 from admart.sources.warehouse import Warehouse
 from builders import event, raw_tables
@@ -100,7 +101,6 @@ def test_replay_resumes_after_a_stop(spark):
 
 
 def test_upsert_merges_batches_compacts_and_resumes(spark):
-    from admart.plans import upsert
     from admart.operators.dedup import latest_by_key
 
     events = [event("a", at="2026-03-10 10:00:00", loaded="2026-03-10 11:00:00"),
@@ -122,6 +122,27 @@ def test_upsert_merges_batches_compacts_and_resumes(spark):
     assert log.merged_batches() == set()
 
 
+def test_a_second_load_on_a_merged_date_is_merged_too(spark):
+    raw = raw_tables(spark, [event("a", loaded="2026-03-10 09:00:00"), event("b", loaded="2026-03-10 15:00:00")]).events
+    log = upsert.CopyLog(Warehouse(spark, new_work_dir(spark, "test-upsert")))
+    upsert.upsert_by_load_date(log, raw.filter("event_id = 'a'"))
+    upsert.upsert_by_load_date(log, raw)
+    assert sorted(r.event_id for r in log.current().collect()) == ["a", "b"]
+
+
+def test_a_failing_replacement_leaves_the_old_dates(spark):
+    wh = Warehouse(spark, new_work_dir(spark, "test-range"))
+    day = lambda n: F.date_add(F.lit("2026-03-01").cast("date"), n)
+    old = spark.range(3).select("id", day(F.col("id").cast("int")).alias("date"))
+    wh.replace_table(old, "t", "date")
+    broken = old.withColumn("id", F.raise_error(F.lit("broken on purpose")).cast("long"))
+    with pytest.raises(Exception, match="broken on purpose"):
+        wh.replace_date_range(broken, "t", "date", "2026-03-01", "2026-03-03")
+    assert wh.read("t").count() == 3
+    wh.replace_date_range(old.filter("id = 1").withColumn("id", F.lit(9).cast("long")), "t", "date", "2026-03-01", "2026-03-02")
+    assert sorted(r.id for r in wh.read("t").collect()) == [2, 9]
+
+
 def test_first_daily_run_builds_everything_in_full(spark):
     events = [event(f"e{i}", at=f"2026-03-{3 + i:02d} 10:00:00") for i in range(20)]
     mart = mart_with(spark, events)

@@ -29,6 +29,14 @@ def test_files_load_once_and_mistyped_files_are_rejected(spark):
     assert out == expected
 
 
+def test_quarantine_keeps_earlier_deliveries(spark):
+    wh = Warehouse(spark, new_work_dir(spark, "test-quarantine"))
+    for name in ("first", "second"):
+        loading.quarantine(wh, spark.createDataFrame([event(name), event(name, filled=7)], AD_EVENTS))
+    assert sorted(r.event_id for r in wh.read(loading.RAW_TABLE).collect()) == ["first", "second"]
+    assert wh.read("quarantine").count() == 2
+
+
 def test_quarantine_splits_copies_by_rule_in_order(spark):
     rows = [
         event("ok", event_type="Click"),
