@@ -15,7 +15,7 @@ from admart.llm.mixing import in_turn, mix_sources
 from admart.llm.quality_rules import learn_decision_list, text_statistics
 from admart.llm.sharding import fit_shard_tree, number_within, text_bytes
 from admart.llm.simhash import near_duplicate_groups
-from admart.llm.token_counts import token_count
+from admart.llm.token_counts import count_tokens
 from admart.llm.url_filter import ALLOW, BLOCK, judge_urls
 from admart.llm.warc import read_records, records, write_archives
 from admart.session import new_work_dir, stored
@@ -42,11 +42,8 @@ def language_predictions(spark: SparkSession, location: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, location: str, context: int = 4096) -> DataFrame:
     """UTF-8 bytes and tokens of every document, and whether it exceeds the context length."""
     docs = _read(spark, location, "documents")
-    counted = docs.select(
-        "doc_id",
-        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
-        token_count(spark, F.col("text")).alias("n_tokens"),
-    )
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    counted = count_tokens(docs.select("doc_id", n_bytes.alias("n_bytes"), "text"))
     return counted.withColumn("over_limit", F.col("n_tokens") > context)
 
 

@@ -11,17 +11,25 @@ from __future__ import annotations
 import os
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 
 import pandas as pd
 import sentencepiece
-from pyspark.sql import Column, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from admart.session import stored
+
 BLANK = "▁"  # how the vocabulary writes a blank
 PRETOKEN = re.compile(f"[ {BLANK}]+[^ {BLANK}]*")
-# Pre-tokens whose count a task remembers before it starts afresh.
-MAX_REMEMBERED = 400_000
+# The most frequent pre-tokens, whose counts every task gets; about 20 MB.
+MAX_COMMON = 200_000
+# Longer pre-tokens are not looked up in a shared table.
+MAX_SHARED_CHARS = 48
+# Distinct pre-tokens that a task holds before it passes their frequencies on.
+MAX_HELD = 400_000
 
 
 def default_model(name: str = "piece_bpe_32k.model") -> str:
@@ -33,37 +41,96 @@ def splits_at_blanks(model: sentencepiece.SentencePieceProcessor) -> bool:
     return not any(re.search(f"[^{BLANK}]{BLANK}", model.id_to_piece(i)) for i in range(model.get_piece_size()))
 
 
-def pretoken_frequencies(text: str) -> Counter:
-    """How often each pre-token occurs, without its first blank, which the tokenizer adds again."""
+def pretokens(text: str) -> Iterable[str]:
+    """The pre-tokens of a text, without the first blank of each, which the tokenizer adds again."""
     if BLANK in text or "  " in text or text[:1] == " " or len(text) > 1 << 20:
-        return Counter(m.group()[1:] for m in PRETOKEN.finditer(" " + text))
-    return Counter(text.split(" "))
+        return (m.group()[1:] for m in PRETOKEN.finditer(" " + text))
+    return text.split(" ")
 
 
-def token_count(spark: SparkSession, text: Column, model_file: str | None = None) -> Column:
-    """The number of tokens that the sentencepiece model gives a text; 0 for NULL and for empty texts.
+@dataclass(frozen=True)
+class Pieces:
+    """Counts the pieces of single pre-tokens with a sentencepiece model, given as the bytes of its file."""
 
-    The model file is read once on the driver and sent to the executors.  Each
-    task joins the pre-token frequencies of its documents with a table of piece
-    counts that grows by the pre-tokens it has not met before.
-    """
-    with open(model_file or default_model(), "rb") as f:
-        shared = spark.sparkContext.broadcast(f.read())
+    model: sentencepiece.SentencePieceProcessor
+    cut: Callable[[str], Iterable[str]]
+
+    @classmethod
+    def load(cls, content: bytes) -> "Pieces":
+        model = sentencepiece.SentencePieceProcessor(model_proto=content)
+        return cls(model, pretokens if splits_at_blanks(model) else lambda text: [text])
+
+    def frequencies(self, text: str | None) -> Counter:
+        return Counter(self.cut(text)) if text else Counter()
+
+    def count(self, parts: list[str]) -> list[int]:
+        """Pieces of each pre-token; a blank that stands alone is one."""
+        return [len(ids) if part else 1 for part, ids in zip(parts, self.model.encode(parts, num_threads=1))]
+
+
+def _distinct(texts: DataFrame, model: Broadcast) -> DataFrame:
+    """``(part, n, pieces)`` for each distinct pre-token of at most ``MAX_SHARED_CHARS`` characters."""
 
-    @F.pandas_udf("long")
+    def tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pieces, seen = Pieces.load(model.value), Counter()
+        for batch in batches:
+            for text in batch["text"]:
+                seen.update(p for p in pieces.cut(text) if len(p) <= MAX_SHARED_CHARS)
+                if len(seen) > MAX_HELD:
+                    yield pd.DataFrame(seen.items(), columns=["part", "n"])
+                    seen.clear()
+        if seen:
+            yield pd.DataFrame(seen.items(), columns=["part", "n"])
+
+    @F.pandas_udf("int")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        model = sentencepiece.SentencePieceProcessor(model_proto=shared.value)
-        cut = pretoken_frequencies if splits_at_blanks(model) else lambda text: Counter([text])
-        pieces: dict[str, int] = {"": 1}
+        pieces = Pieces.load(model.value)
+        for parts in batches:
+            yield pd.Series(pieces.count(parts.tolist()), dtype="int32")
+
+    tallied = texts.filter("length(text) > 0").mapInPandas(tally, "part string, n long")
+    return tallied.groupBy("part").agg(F.sum("n").alias("n")).withColumn("pieces", count("part"))
+
+
+def count_tokens(docs: DataFrame, text: str = "text", model_file: str | None = None, out: str = "n_tokens") -> DataFrame:
+    """``docs`` without its text and with the number of tokens that the sentencepiece model gives it.
+
+    Every distinct pre-token of the corpus is tokenized once.  The counts of the
+    ``MAX_COMMON`` most frequent ones are sent to the tasks, which add them up
+    where the text is; only the rare ones are shuffled, to be joined with the
+    table of counts, so no join key is hot.  Pre-tokens over ``MAX_SHARED_CHARS``
+    characters hardly ever repeat and are tokenized where they stand.
+
+    NULL and empty texts have 0 tokens, every row stays, repeated ones too, and
+    a column that is already named ``out`` is replaced.
+    """
+    spark = docs.sparkSession
+    with open(model_file or default_model(), "rb") as f:
+        model = spark.sparkContext.broadcast(f.read())
+    counts = stored(_distinct(docs.select(F.col(text).alias("text")), model), "tokens")
+    top = counts.orderBy(F.desc("n"), "part").limit(MAX_COMMON).select("part", "pieces").toPandas()
+    common = spark.sparkContext.broadcast(dict(zip(top["part"], top["pieces"].tolist())))
+
+    @F.pandas_udf("tokens long, parts array<string>, times array<long>")
+    def add_common(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        pieces, known = Pieces.load(model.value), common.value
         for texts in batches:
-            totals = []
-            for text in texts:
-                frequencies = cut(text) if text else {}
-                new = [p for p in frequencies if p not in pieces]
-                pieces.update(zip(new, map(len, model.encode(new, num_threads=1))))
-                totals.append(sum(n * pieces[p] for p, n in frequencies.items()))
-                if len(pieces) > MAX_REMEMBERED:
-                    pieces = {"": 1}
-            yield pd.Series(totals, dtype="int64")
-
-    return count(text)
+            tokens, parts, times = [], [], []
+            for frequencies in map(pieces.frequencies, texts):
+                rest = [p for p in frequencies if p not in known]
+                long = [p for p in rest if len(p) > MAX_SHARED_CHARS]
+                rare = [p for p in rest if len(p) <= MAX_SHARED_CHARS]
+                here = sum(n * known.get(p, 0) for p, n in frequencies.items())
+                tokens.append(here + sum(frequencies[p] * n for p, n in zip(long, pieces.count(long))))
+                parts.append(rare)
+                times.append([frequencies[p] for p in rare])
+            yield pd.DataFrame({"tokens": tokens, "parts": parts, "times": times})
+
+    own = [F.col(f"`{c}`") for c in docs.columns if c not in (text, out)]
+    # Row numbers are fixed once they are stored, whatever task is run again later.
+    rows = stored(docs.select(F.struct(*own, F.lit(0).alias("_")).alias("own"), F.monotonically_increasing_id().alias("row"), add_common(text).alias("c")), "tokens")
+    rare = rows.select("row", F.explode(F.arrays_zip("c.parts", "c.times")).alias("p")).select("row", F.col("p.parts").alias("part"), F.col("p.times").alias("times"))
+    added = rare.join(counts.select("part", "pieces"), "part").groupBy("row").agg(F.sum(F.col("times") * F.col("pieces")).alias("rare"))
+    return rows.select("row", "own", "c.tokens").join(added, "row", "left").select(
+        *[F.col(f"own.`{c}`") for c in docs.columns if c not in (text, out)], (F.col("tokens") + F.coalesce("rare", F.lit(0))).alias(out)
+    )

@@ -8,11 +8,11 @@ import sentencepiece
 import xxhash
 from pyspark.sql import functions as F
 
-from admart.llm import markov
+from admart.llm import markov, token_counts
 from admart.llm.decontamination import benchmark_matches, edits
 from admart.llm.language_id import predict_language, train_language_filter
 from admart.llm.simhash import near_duplicate_groups, near_links
-from admart.llm.token_counts import default_model, token_count
+from admart.llm.token_counts import count_tokens, default_model
 
 # Two invented languages, and texts that are odd in some way; made up for the tests.
 SYLLABLES = {"aa": ["the", "ing", "wor", "sh"], "bb": ["ñu", "que", "ción", "lla"]}
@@ -36,12 +36,18 @@ def test_language_is_learned_and_odd_texts_have_a_defined_one(spark, documents):
     assert docs.select(predict_language(spark, nothing, F.col("text")).alias("p")).select("p.lang").distinct().collect() == [("und",)]
 
 
-def test_token_counts_equal_the_tokenizers(spark, documents):
+def test_token_counts_equal_the_tokenizers(spark, documents, monkeypatch):
     rng = random.Random(2)
-    texts = ODD + ["".join(rng.choices("ab  ▁é\n.,1", k=rng.randint(1, 60))) for _ in range(300)]
+    texts = ODD + ["".join(rng.choices("ab  ▁é\n.,1", k=rng.randint(1, 60))) for _ in range(300)] + ["seldom", "seldom", "q" * 500]
     model = sentencepiece.SentencePieceProcessor(model_file=default_model())
-    got = documents(list(enumerate(texts))).select("text", token_count(spark, F.col("text")).alias("n")).collect()
-    assert all(r.n == len(model.encode(r.text or "")) for r in got) and len(got) == len(texts)
+    docs = documents(list(enumerate(texts))).withColumn("tokens", F.lit("kept")).withColumn("n_tokens", F.lit(-1))
+    # With few common pre-tokens, most counts come from the join.
+    for common in (token_counts.MAX_COMMON, 3):
+        monkeypatch.setattr(token_counts, "MAX_COMMON", common)
+        got = count_tokens(docs.union(docs.filter("doc_id = 3"))).collect()
+        assert len(got) == len(texts) + 1 and {r.tokens for r in got} == {"kept"}
+        assert all(r.n_tokens == len(model.encode(texts[r.doc_id] or "")) for r in got)
+    assert count_tokens(docs.filter("false")).collect() == []
 
 
 def test_forward_recursion_and_expected_counts_match_all_paths():
