@@ -92,11 +92,23 @@ def _distinct(texts: DataFrame, model: Broadcast) -> DataFrame:
     return tallied.groupBy("part").agg(F.sum("n").alias("n")).withColumn("pieces", count("part"))
 
 
+def _most_frequent(counts: DataFrame) -> DataFrame:
+    """The most frequent pre-tokens, at most ``MAX_COMMON``: all from a frequency on that a histogram gives."""
+    level = F.floor(8 * F.log2("n"))
+    held, least = 0, None
+    for r in counts.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
+        held += r["count"]
+        if held > MAX_COMMON:
+            break
+        least = r["level"]
+    return counts.filter(level >= least) if least is not None else counts.limit(0)
+
+
 def count_tokens(docs: DataFrame, text: str = "text", model_file: str | None = None, out: str = "n_tokens") -> DataFrame:
     """``docs`` without its text and with the number of tokens that the sentencepiece model gives it.
 
     Every distinct pre-token of the corpus is tokenized once.  The counts of the
-    ``MAX_COMMON`` most frequent ones are sent to the tasks, which add them up
+    most frequent ones, ``MAX_COMMON`` at most, are sent to the tasks, which add them up
     where the text is; only the rare ones are shuffled, to be joined with the
     table of counts, so no join key is hot.  Pre-tokens over ``MAX_SHARED_CHARS``
     characters hardly ever repeat and are tokenized where they stand.
@@ -108,7 +120,7 @@ def count_tokens(docs: DataFrame, text: str = "text", model_file: str | None = N
     with open(model_file or default_model(), "rb") as f:
         model = spark.sparkContext.broadcast(f.read())
     counts = stored(_distinct(docs.select(F.col(text).alias("text")), model), "tokens")
-    top = counts.orderBy(F.desc("n"), "part").limit(MAX_COMMON).select("part", "pieces").toPandas()
+    top = _most_frequent(counts).select("part", "pieces").toPandas()
     common = spark.sparkContext.broadcast(dict(zip(top["part"], top["pieces"].tolist())))
 
     @F.pandas_udf("tokens long, parts array<string>, times array<long>")
