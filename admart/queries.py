@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 
 from admart.config import RunConfig
 from admart.operators.filters import loaded_by
-from admart.plans import approx, audits, export, inventory, jobs, learning, marts, quality, reports, staging, upsert
+from admart.plans import approx, audits, delivery, export, inventory, jobs, learning, marts, quality, reconciliation, reports, staging, suspects, upsert
 from admart.plans.models import Models
 from admart.plans.staging import rebase_dates
 from admart.session import new_work_dir
 from admart.sources import loading
-from admart.sources.raw import RawTables
+from admart.sources.raw import RawTables, source_scan
 from admart.sources.schemas import FACT_COLUMNS
 from admart.sources.warehouse import Warehouse
 
@@ -323,6 +323,39 @@ def data_quality_summary(spark: SparkSession, location: str) -> DataFrame:
     return quality.data_quality_summary(_models(spark, location).checkpointed(), DEFAULT_RUN.as_of)
 
 
+# ---- delivery and reconciliation ----------------------------------------------------------
+def hourly_fill_rate_drops(spark: SparkSession, location: str) -> DataFrame:
+    """Fill rate per publisher and hour against the same hour of the seven dates before."""
+    return delivery.hourly_fill_rate_drops(_models(spark, location).stg_events)
+
+
+def ad_unit_lifecycle(spark: SparkSession, location: str) -> DataFrame:
+    """Per ad unit, its creation, switch-off and traffic, and the events outside its active life."""
+    m = _models(spark, location)
+    return delivery.ad_unit_lifecycle(m.stg_events, m.raw.ad_units)
+
+
+def campaign_reach_frequency(spark: SparkSession, location: str) -> DataFrame:
+    """Distinct viewers per campaign and how often each saw it."""
+    return delivery.campaign_reach_frequency(_models(spark, location).stg_events, source_scan(spark, "event_viewers", location))
+
+
+def reconcile_raw_to_fact(spark: SparkSession, location: str) -> DataFrame:
+    """What became of every raw event copy, per date, next to the daily fact."""
+    m = _models(spark, location)
+    return reconciliation.reconcile_raw_to_fact(m.raw.events, m.fact, m.run)
+
+
+def revenue_maturity(spark: SparkSession, location: str) -> DataFrame:
+    """How much of each date's final revenue was known after 0 to 30 days."""
+    return reconciliation.revenue_maturity(RawTables.read(spark, location).events)
+
+
+def isolate_suspect_traffic(spark: SparkSession, location: str) -> DataFrame:
+    """Suspect events with their reasons, stored apart from the trusted daily fact."""
+    return suspects.isolate_suspect_traffic(Warehouse(spark, new_work_dir(spark, "suspects")), _models(spark, location))
+
+
 # ---- jobs that store tables ------------------------------------------------------------
 # Each call works in a fresh database under the session's checkpoint folder and
 # returns rows read back from the stored tables.

@@ -68,11 +68,15 @@ AD_UNITS = _schema(
     ("created_at", NTZ),
 )
 
+# Matches of events to pseudonymous viewers; read only by the reach report.
+EVENT_VIEWERS = _schema(("event_id", STR), ("viewer_id", LONG), ("matched_at", NTZ))
+
 RAW = {
     "ad_events": AD_EVENTS,
     "publishers": PUBLISHERS,
     "campaigns": CAMPAIGNS,
     "ad_units": AD_UNITS,
+    "event_viewers": EVENT_VIEWERS,
 }
 
 STAGED_EVENTS = _schema(

@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ["ad_events", "publishers", "campaigns", "ad_units"]
+TABLES = ["ad_events", "publishers", "campaigns", "ad_units", "event_viewers"]
 
 
 def data_dir(scale: str) -> str:
