@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from admart.config import RunConfig
 from admart.plans import marts, staging
+from admart.session import stored
 from admart.sources.raw import RawTables
 
 
@@ -26,17 +27,18 @@ class Models:
     def read(cls, spark: SparkSession, location: str, run: RunConfig | None = None) -> "Models":
         return cls(RawTables.read(spark, location), run)
 
-    def checkpointed(self) -> "Models":
-        """The same models with staged events and dimensions materialised once.
+    def materialised(self) -> "Models":
+        """The same models with staged events and dimensions stored once.
 
         For jobs that read the staged tables many times (a summary of a dozen
-        audits): each is written to the shared checkpoint folder, so every
-        branch scans the result instead of re-running the deduplication, and
-        a lost executor recomputes nothing upstream.
+        audits).  Each is written as Parquet to the shared checkpoint folder, the
+        events by date, so every branch reads only the columns and dates that it
+        needs, and size checks see how small the dimensions are.
         """
         m = Models(self.raw, self.run)
-        for name in ("stg_events", "dim_publishers", "stg_campaigns", "dim_campaigns", "stg_ad_units"):
-            setattr(m, name, getattr(self, name).checkpoint(eager=True))
+        m.stg_events = stored(self.stg_events, "staged", partition_by="event_date")
+        for name in ("dim_publishers", "stg_campaigns", "dim_campaigns", "stg_ad_units"):
+            setattr(m, name, stored(getattr(self, name), "staged"))
         return m
 
     @cached_property

@@ -168,7 +168,7 @@ def category_country_report(spark: SparkSession, location: str) -> DataFrame:
 
 def drill_to_events(spark: SparkSession, location: str) -> DataFrame:
     """Staged events behind the 2026-03-15 Samsung Internet / br fact rows."""
-    m = _models(spark, location).checkpointed()
+    m = _models(spark, location).materialised()
     pick = (
         (F.col("date") == F.lit("2026-03-15").cast("date"))
         & (F.col("browser") == F.lit("Samsung Internet"))
@@ -191,7 +191,7 @@ def campaign_pacing(spark: SparkSession, location: str) -> DataFrame:
 
 def publisher_scorecard(spark: SparkSession, location: str) -> DataFrame:
     """Delivery metrics and audit counts per publisher."""
-    m = _models(spark, location).checkpointed()
+    m = _models(spark, location).materialised()
     ev = m.stg_events
     return reports.publisher_scorecard(
         ev,
@@ -320,7 +320,7 @@ def check_revenue_rules(spark: SparkSession, location: str) -> DataFrame:
 
 def data_quality_summary(spark: SparkSession, location: str) -> DataFrame:
     """Number of findings of every audit, in one table."""
-    return quality.data_quality_summary(_models(spark, location).checkpointed(), DEFAULT_RUN.as_of)
+    return quality.data_quality_summary(_models(spark, location).materialised(), DEFAULT_RUN.as_of)
 
 
 # ---- delivery and reconciliation ----------------------------------------------------------

@@ -55,12 +55,16 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/admart-{label}-{uuid.uuid4().hex[:12]}"
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
+def stored(df: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
     """``df`` written as Parquet under the checkpoint folder and read again.
 
     Cuts the lineage and computes the rows once: later readers, and tasks run
     again after an executor is lost, read the files that every executor shares.
+    Readers that filter on ``partition_by`` read only its matching folders.
     """
     path = new_work_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    if partition_by:
+        df.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(path)
+    else:
+        df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*[f"`{c}`" for c in df.columns])
