@@ -10,29 +10,27 @@ from admart.operators.joins import lookup_join
 
 
 def inventory_links(unit_owner_rows: DataFrame, domain_rows: DataFrame, dim_pubs: DataFrame) -> DataFrame:
-    """One ``(a, b)`` row per piece of evidence tying two publishers.
+    """``(a, b, n)``: publishers tied by ``n`` pieces of evidence of one kind.
 
     A wrong-owner ad unit links the serving publisher with the unit's owner;
     a foreign site links the serving publisher with every publisher whose
-    primary domain is that site.
+    primary domain is that site.  Events are counted by publisher and site
+    before the owners are looked up, so a site with many owners multiplies
+    counts and not events.
     """
-    by_unit = unit_owner_rows.select(F.col("publisher_id").alias("a"), F.col("owner_publisher_id").alias("b"))
+    n = F.count(F.lit(1)).alias("n")
+    by_unit = unit_owner_rows.groupBy(F.col("publisher_id").alias("a"), F.col("owner_publisher_id").alias("b")).agg(n)
+    visits = domain_rows.groupBy(F.col("publisher_id").alias("a"), F.lower("site_domain").alias("_domain")).agg(n)
     owners = dim_pubs.select(F.col("publisher_id").alias("b"), F.col("primary_domain").alias("_domain"))
-    by_site = lookup_join(
-        domain_rows.select(F.col("publisher_id").alias("a"), F.lower("site_domain").alias("_domain")),
-        owners,
-        "_domain",
-        "inner",
-    ).select("a", "b")
-    return by_unit.unionByName(by_site).filter(F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("a") != F.col("b")))
+    by_site = lookup_join(visits, owners, "_domain", "inner").select("a", "b", "n")
+    return by_unit.unionByName(by_site).filter(F.col("a") != F.col("b"))
 
 
 def linked_inventory_groups(links: DataFrame, min_events: int = 3) -> DataFrame:
-    """Publishers in components of two or more, over pairs linked at least ``min_events`` times."""
+    """Publishers in components of two or more, over pairs with at least ``min_events`` pieces of evidence."""
     pairs = (
-        links.select(F.least("a", "b").alias("src"), F.greatest("a", "b").alias("dst"))
-        .groupBy("src", "dst")
-        .agg(F.count(F.lit(1)).alias("n"))
+        links.groupBy(F.least("a", "b").alias("src"), F.greatest("a", "b").alias("dst"))
+        .agg(F.sum("n").alias("n"))
         .filter(F.col("n") >= min_events)
     )
     comps = connected_components(pairs, "src", "dst")

@@ -8,12 +8,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from admart.config import date_lit
 from admart.functions.metrics import ratio
 from admart.operators.joins import attach_row, lookup_join
+from admart.session import stored
 
 # Robust z-score above which a day is flagged, and the MAD-to-sigma factor.
 ANOMALY_THRESHOLD = 3.5
@@ -110,42 +111,41 @@ def traffic_mix(events: DataFrame) -> DataFrame:
 FEATURES = [*[f"share_{d}" for d in DEVICES], *[f"share_{t}" for t in EVENT_TYPES], "fill_rate", "top_country_share"]
 
 
+# Events at which a publisher's own mix counts as much as the typical mix.
+TYPICAL_MIX_EVENTS = 30
+
+
 def publisher_traffic_clusters(events: DataFrame, dim_pubs: DataFrame, k: int = 4, seed: int = 42) -> DataFrame:
     """Cluster publishers by traffic mix with k-means on standardised features.
 
-    Each publisher gets its cluster, its distance to the cluster centre and
-    an ``is_unusual`` flag when that distance is beyond the cluster's mean
-    plus two standard deviations.
+    Each publisher gets its cluster, its distance to the cluster centre and its
+    ``deviation`` from the typical publisher.  ``is_unusual`` marks deviations
+    beyond the mean of all publishers plus two standard deviations, so one that
+    is unlike all others, and forms a cluster alone, is marked too.  Shares of
+    publishers with few events are pulled towards the typical mix, as chance alone
+    makes them extreme.  The features are computed once and stored.
     """
     from pyspark.ml.clustering import KMeans
-    from pyspark.ml.feature import StandardScaler, VectorAssembler
-    from pyspark.ml.functions import vector_to_array
-
-    mix = traffic_mix(events).na.fill(0.0, FEATURES)
-    vec = VectorAssembler(inputCols=FEATURES, outputCol="_raw").transform(mix)
-    scaled = StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True).fit(vec).transform(vec)
-    n_pubs = scaled.count()
-    model = KMeans(k=max(1, min(k, n_pubs)), seed=seed, featuresCol="features", predictionCol="cluster").fit(scaled)
-    centers = model.clusterCenters()
-    spark = events.sparkSession
-    center_df = spark.createDataFrame(
-        [(i, [float(x) for x in c]) for i, c in enumerate(centers)], "cluster int, center array<double>"
-    )
-    assigned = model.transform(scaled).withColumn("_f", vector_to_array("features"))
-    dist = F.sqrt(
-        F.aggregate(
-            F.zip_with("_f", "center", lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, x: acc + x
-        )
-    )
-    with_dist = assigned.join(F.broadcast(center_df), "cluster").withColumn("distance", dist)
-    spread = with_dist.groupBy("cluster").agg(
-        (F.avg("distance") + F.lit(2.0) * F.coalesce(F.stddev("distance"), F.lit(0.0))).alias("_limit")
-    )
-    flagged = with_dist.join(F.broadcast(spread), "cluster").withColumn(
-        "is_unusual", F.col("distance") > F.col("_limit")
+    from pyspark.ml.functions import array_to_vector
+
+    mix = stored(traffic_mix(events).na.fill(0.0, FEATURES).orderBy("publisher_id"), "traffic-mix")
+    typical = mix.agg(*[f(c).alias(f"{name}_{c}") for c in FEATURES for name, f in (("mean", F.avg), ("sd", F.stddev))]).first()
+    weight = F.col("events") / (F.col("events") + TYPICAL_MIX_EVENTS)
+    scaled = F.array(*[weight * (F.col(c) - (typical[f"mean_{c}"] or 0.0)) / (typical[f"sd_{c}"] or 1.0) for c in FEATURES])
+    points = mix.withColumn("_f", scaled).withColumn("features", array_to_vector("_f"))
+    model = KMeans(k=max(1, min(k, mix.count())), seed=seed, featuresCol="features", predictionCol="cluster").fit(points)
+    centers = F.array(*[F.array(*[F.lit(float(x)) for x in c]) for c in model.clusterCenters()])
+
+    def length(vector: Column) -> Column:
+        return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + x * x))
+
+    placed = model.transform(points).withColumns(
+        {"distance": length(F.zip_with("_f", F.get(centers, F.col("cluster")), lambda x, c: x - c)), "deviation": length(F.col("_f"))}
     )
+    limit = placed.agg((F.avg("deviation") + 2 * F.coalesce(F.stddev("deviation"), F.lit(0.0))).alias("_limit"))
+    flagged = attach_row(placed, limit).withColumn("is_unusual", F.col("deviation") > F.col("_limit"))
     names = dim_pubs.select("publisher_id", "publisher_name")
     return lookup_join(flagged, names, "publisher_id", "left").select(
-        "publisher_id", "publisher_name", F.col("cluster").cast("int").alias("cluster"), "distance", "is_unusual",
+        "publisher_id", "publisher_name", F.col("cluster").cast("int").alias("cluster"), "distance", "deviation", "is_unusual",
         "events", *FEATURES,
     )
