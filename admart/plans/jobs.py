@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from admart.config import RunConfig, date_lit, ts_ntz
 from admart.operators.filters import loaded_by
 from admart.plans import marts, quality, staging
+from admart.session import stored
 from admart.sources.raw import RawTables
 from admart.sources.schemas import FACT_COLUMNS, STAGED_EVENT_COLUMNS
 from admart.sources.warehouse import Warehouse
@@ -29,6 +30,7 @@ PERFORMANCE = "fct_publisher_performance"
 TEST_RESULTS = "data_test_results"
 RUN_STATUS = "run_status"
 REPLAY_PROGRESS = "replay_progress"
+REPAIRED = "repaired_dates"
 DIMENSION_TABLES = ["stg_publishers", "dim_publishers", "stg_campaigns", "stg_ad_units", "dim_campaigns", "dim_ad_units"]
 MODEL_TABLES = [EVENTS, "stg_publishers", "dim_publishers", "stg_campaigns", "stg_ad_units", FACT]
 
@@ -323,6 +325,38 @@ def incremental_vs_full_drift(replay_fact: DataFrame, full_fact: DataFrame) -> D
     )
 
 
-def run_config(as_of: str, base: RunConfig | None = None) -> RunConfig:
-    """A run configuration at ``as_of``, other arguments from ``base``."""
-    return replace(base or RunConfig(), as_of=as_of)
+def _day_marks(df: DataFrame, day: str) -> DataFrame:
+    """One row per date that tells whether its rows changed: their number and two sums of row hashes."""
+    columns = sorted(df.columns)
+    return df.groupBy(F.col(day).alias("day")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.xxhash64(*columns).cast("decimal(38,0)")).alias("long_hashes"),
+        F.sum(F.hash(*columns).cast("long")).alias("hashes"),
+    )
+
+
+def _wrong_dates(kept: DataFrame, fresh: DataFrame, day: str) -> list[dt.date]:
+    """Dates whose rows differ between two tables, or that only one of them has."""
+    marks = _day_marks(kept, day).unionByName(_day_marks(fresh, day))
+    alike = marks.groupBy("day", "n", "long_hashes", "hashes").count()
+    return sorted(r["day"] for r in alike.filter("count = 1").select("day").distinct().collect())
+
+
+def repair_late_dates(mart: Mart, run: RunConfig, loaded_only: bool = False) -> DataFrame:
+    """Replace just the dates on which the stored tables differ from a full refresh; returns the stored fact.
+
+    Daily runs leave a date wrong when copies come after its last run, or when a
+    correction moves an event out of the window.  Staging is computed once and
+    compared with the stored rows by date; the fact is compared after that, so a
+    repair that stopped between the two tables is finished by the next one.  The
+    dates replaced are listed in ``repaired_dates``.
+    """
+    staged = stored(staging.stage_events(mart.visible(run, loaded_only), run, "full"), "repair", partition_by="event_date")
+    events = _wrong_dates(mart.events(), staged, "event_date")
+    mart.warehouse.replace_dates(staged, EVENTS, "event_date", events, EVENT_SORT)
+    fact = stored(marts.fact_daily(staged, mart.dim_publishers()), "repair", partition_by="date")
+    facts = _wrong_dates(mart.fact(), fact, "date")
+    mart.warehouse.replace_dates(fact, FACT, "date", facts, FACT_SORT)
+    repaired = [(EVENTS, d) for d in events] + [(FACT, d) for d in facts]
+    mart.warehouse.replace_table(mart.spark.createDataFrame(repaired, "table string, day date"), REPAIRED)
+    return mart.fact()

@@ -458,6 +458,11 @@ def incremental_vs_full_drift(spark: SparkSession, location: str) -> DataFrame:
     return jobs.incremental_vs_full_drift(replay.fact(), marts.fact_daily(full_events, dim))
 
 
+def repair_late_dates(spark: SparkSession, location: str) -> DataFrame:
+    """The replayed fact after only its wrong dates were rebuilt."""
+    return jobs.repair_late_dates(_replay(spark, location), DEFAULT_RUN, loaded_only=True)
+
+
 def upsert_staged_events(spark: SparkSession, location: str) -> DataFrame:
     """Staged events kept by merging one load batch per day, newest copy wins."""
     mart = _mart(spark, location, "upsert")

@@ -149,3 +149,23 @@ def test_first_daily_run_builds_everything_in_full(spark):
     counts = dict(rows(jobs.daily_scheduled_run(mart, RUN), "table_name", "rows"))
     # A full refresh keeps dates before the lookback window too.
     assert counts["stg_ad_events"] == 20 and counts["fct_ad_events_daily"] == 20
+
+
+def test_repair_replaces_only_wrong_dates_and_equals_a_full_refresh(spark):
+    events = [event("late", at="2026-03-05 10:00:00", loaded="2026-03-28 11:00:00"),
+              event("moved", at="2026-03-10 10:00:00", loaded="2026-03-10 11:00:00"),
+              event("moved", at="2026-03-25 10:00:00", loaded="2026-03-26 11:00:00"),
+              event("fine", at="2026-03-12 10:00:00"), event("twin", at="2026-03-12 10:00:00")]
+    mart = mart_with(spark, events)
+    mart.build_dimensions()
+    mart.full_events(RUN.at("2026-03-20 12:00:00"), loaded_only=True)
+    mart.full_fact()
+    mart.incremental_events(RUN, loaded_only=True)
+    mart.incremental_fact(RUN)
+    repaired = rows(jobs.repair_late_dates(mart, RUN, loaded_only=True), "date", "ad_requests")
+    assert repaired == [(dt.date(2026, 3, 5), 1), (dt.date(2026, 3, 12), 2), (dt.date(2026, 3, 25), 1)]
+    assert rows(mart.events(), "event_id") == [("fine",), ("late",), ("moved",), ("twin",)]
+    wrong = {dt.date(2026, 3, 5), dt.date(2026, 3, 10)}
+    assert {r.day for r in mart.warehouse.read(jobs.REPAIRED).collect()} == wrong
+    assert rows(jobs.repair_late_dates(mart, RUN, loaded_only=True), "date", "ad_requests") == repaired
+    assert mart.warehouse.read(jobs.REPAIRED).count() == 0
