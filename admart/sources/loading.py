@@ -10,6 +10,7 @@ replaced), so every file is loaded exactly once.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,8 @@ from admart.sources.warehouse import Warehouse
 
 LEDGER = "loaded_files"
 RAW_TABLE = "raw_ad_events"
+# Files whose schemas are read at the same time.
+SCHEMA_READERS = 16
 
 
 class SchemaMismatch(ValueError):
@@ -38,6 +41,14 @@ def check_file_schema(spark: SparkSession, path: str) -> None:
         raise SchemaMismatch(f"{path}: " + "; ".join(problems))
 
 
+def has_declared_schema(spark: SparkSession, path: str) -> bool:
+    try:
+        check_file_schema(spark, path)
+    except SchemaMismatch:
+        return False
+    return True
+
+
 def load_event_files(
     warehouse: Warehouse, files: Sequence[str], table: str = RAW_TABLE
 ) -> tuple[list[str], list[str]]:
@@ -52,17 +63,14 @@ def load_event_files(
     if not warehouse.exists(table):
         empty = spark.createDataFrame([], AD_EVENTS).withColumn("batch_id", F.lit(0).cast("long"))
         warehouse.create(empty, table, "batch_id")
-    ledger = warehouse.read(LEDGER).collect()
-    seen = {r.path for r in ledger}
-    batch_id = 1 + max((r.batch_id for r in ledger), default=0)
-    fresh = [f for f in sorted(files) if f not in seen]
-    good, rejected = [], []
-    for f in fresh:
-        try:
-            check_file_schema(spark, f)
-            good.append(f)
-        except SchemaMismatch:
-            rejected.append(f)
+    ledger = warehouse.read(LEDGER)
+    batch_id = 1 + (ledger.agg(F.max("batch_id")).first()[0] or 0)
+    offered = spark.createDataFrame([(f,) for f in set(files)], "path string")
+    fresh = sorted(r.path for r in offered.join(ledger, "path", "left_anti").collect())
+    with ThreadPoolExecutor(SCHEMA_READERS) as readers:
+        fits = list(readers.map(lambda f: has_declared_schema(spark, f), fresh))
+    good = [f for f, ok in zip(fresh, fits) if ok]
+    rejected = [f for f, ok in zip(fresh, fits) if not ok]
     if good:
         rows = spark.read.schema(AD_EVENTS).parquet(*good).select(*RAW_EVENT_COLUMNS)
         batch = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))

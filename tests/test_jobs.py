@@ -114,12 +114,15 @@ def test_upsert_merges_batches_compacts_and_resumes(spark):
     log = upsert.CopyLog(wh)
     first = raw.events.filter(F.col("_loaded_at") < F.lit("2026-03-13").cast("timestamp_ntz"))
     upsert.upsert_by_load_date(log, first, compact_every=2)
-    assert log.compacted_through() == dt.date(2026, 3, 12)
+    # Two batches are folded into the base; the third waits for the next.
+    assert log.compacted_through() == dt.date(2026, 3, 11)
+    assert log.merged_batches() == {dt.date(2026, 3, 12)}
     # A restart over all loads merges only the later batches.
     upsert.upsert_by_load_date(log, raw.events, compact_every=2)
     expected = latest_by_key(raw.events, ["event_id"], ["_loaded_at"])
     assert sorted(map(tuple, log.current().collect())) == sorted(map(tuple, expected.collect()))
-    assert log.merged_batches() == set()
+    assert log.compacted_through() == dt.date(2026, 3, 14)
+    assert log.merged_batches() == {dt.date(2026, 3, 20)}
 
 
 def test_a_second_load_on_a_merged_date_is_merged_too(spark):
