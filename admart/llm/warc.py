@@ -32,7 +32,8 @@ def records(pages: DataFrame, key: str = "page_id", url: str = "url", payload: s
     """One row per page with its payload's bytes, length and SHA-1, and the page it revisits, if any.
 
     Of the pages with equal payloads of ``MIN_REVISIT_BYTES`` or more, the one
-    with the largest key is stored whole; the others refer to it.
+    with the largest key is stored whole; the others refer to it.  Rows that
+    repeat a key may have different payloads; each is judged by its own.
     """
     body = F.coalesce(F.col(payload), F.lit("")).cast("binary")
     digests = pages.select(F.octet_length(body).alias("bytes"), F.sha1(body).alias("digest"), F.col(key).alias("_key"))
@@ -40,9 +41,10 @@ def records(pages: DataFrame, key: str = "page_id", url: str = "url", payload: s
     shared = last.filter("_n > 1").select(F.col("digest").alias("_digest"), "_last")
     whole = pages.select(F.col(key).alias("key"), F.col(url).alias("url"), body.alias("body"), F.sha1(body).alias("digest"))
     revisits = (
-        digests.join(shared, F.col("digest") == F.col("_digest")).filter(F.col("_key") != F.col("_last")).select(F.col("_key").alias("_copy"), F.col("_last").alias("refers_to"))
+        digests.join(shared, F.col("digest") == F.col("_digest")).filter(F.col("_key") != F.col("_last")).select(F.col("_key").alias("_copy"), "_digest", F.col("_last").alias("refers_to"))
     )
-    return whole.join(revisits.distinct(), F.col("key") == F.col("_copy"), "left").drop("_copy")
+    same = (F.col("key") == F.col("_copy")) & (F.col("digest") == F.col("_digest"))
+    return whole.join(revisits.distinct(), same, "left").drop("_copy", "_digest")
 
 
 def write_archives(found: DataFrame, path: str, chunk_bytes: int = CHUNK_BYTES) -> None:

@@ -121,6 +121,16 @@ def test_archives_give_back_every_payload_digest(spark):
     assert all(c.digest == hashlib.sha1(big.encode()[: 1000 * (c.chunk + 1)]).hexdigest() for c in chunks)
 
 
+def test_payloads_under_one_page_id_are_archived_each_for_itself(spark):
+    a, b, c = ("a" * 1000, "b" * 1000, "c" * 1000)
+    pages = spark.createDataFrame([(0, "u", a), (0, "u", b), (0, "u", c), (1, "u", a), (2, "u", b)], "page_id long, url string, html string")
+    path = new_work_dir(spark, "test-warc")
+    warc.write_archives(warc.records(pages), path)
+    sha1 = lambda text: hashlib.sha1(text.encode()).hexdigest()
+    got = sorted((r.record_id, r.payload_digest, r.refers_to or "", r.intact) for r in warc.read_records(spark, path).collect())
+    assert got == sorted([("0", sha1(a), "1", True), ("0", sha1(b), "2", True), ("0", sha1(c), "", True), ("1", sha1(a), "", True), ("2", sha1(b), "", True)])
+
+
 def test_pipeline_keeps_clean_documents_and_columns(spark, data_root):
     location = os.path.join(data_root, "odd")
     docs = spark.read.parquet(f"{location}/documents.parquet")
