@@ -133,6 +133,16 @@ def test_a_second_load_on_a_merged_date_is_merged_too(spark):
     assert sorted(r.event_id for r in log.current().collect()) == ["a", "b"]
 
 
+def test_a_newer_copy_in_place_of_an_old_one_is_merged_too(spark):
+    raw = raw_tables(spark, [event("a", loaded="2026-03-10 09:00:00", revenue="0.010000"), event("a", loaded="2026-03-10 15:00:00", revenue="0.020000")]).events
+    old, new = (raw.filter(F.hour("_loaded_at") == hour) for hour in (9, 15))
+    log = upsert.CopyLog(Warehouse(spark, new_work_dir(spark, "test-upsert")))
+    for events in (old, new, new):
+        upsert.upsert_by_load_date(log, events)
+    assert rows(log.current(), "event_id", "_loaded_at") == rows(new, "event_id", "_loaded_at")
+    assert [merges for merges, *_ in log.merged_loads().values()] == [2]
+
+
 def test_a_failing_replacement_leaves_the_old_dates(spark):
     wh = Warehouse(spark, new_work_dir(spark, "test-range"))
     day = lambda n: F.date_add(F.lit("2026-03-01").cast("date"), n)
