@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 NGRAM = 4
 PROBES = 3
 UNDETERMINED = "und"
+# Scripts with a thousand characters or more (Chinese characters, Yi, Hangul syllables, cuneiform to Tangut).
+SIGNS = [(0x3400, 0x4DC0), (0x4E00, 0xA490), (0xAC00, 0xD7A4), (0xF900, 0xFB00), (0x12000, 0x19000), (0x20000, 0x40000)]
 # Characters handled at a time; a longer text goes through in overlapping pieces.
 BLOCK_CHARS = 1 << 20
 
@@ -29,17 +31,29 @@ def _is_letter() -> np.ndarray:
     return np.fromiter((chr(i).isalpha() for i in range(0x110000)), dtype=bool, count=0x110000)
 
 
+@cache
+def _is_sign() -> np.ndarray:
+    out = np.zeros(0x110000, dtype=bool)
+    for first, end in SIGNS:
+        out[first:end] = True
+    return out & _is_letter()
+
+
 def _grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """64-bit codes of the n-grams of each text's words, and each n-gram's text number, in order.
 
     Words are runs of letters in lower case with one blank on either side; an
-    n-gram never reaches over a blank into the next word.
+    n-gram never reaches over a blank into the next word.  A character of a
+    script with thousands of them says as much as several letters, and runs of
+    them hardly recur: each is an n-gram of its own, and ends a word.
     """
     lowered = [f" {t.lower()} " for t in texts]
     codes = np.frombuffer("".join(lowered).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
-    letter = _is_letter()[codes]
+    sign = _is_sign()[codes]
+    letter = _is_letter()[codes] & ~sign
     keep = letter | np.concatenate(([True], letter[:-1]))
-    owner = np.repeat(np.arange(len(texts), dtype=np.int32), [len(t) for t in lowered])[keep]
+    owner = np.repeat(np.arange(len(texts), dtype=np.int32), [len(t) for t in lowered])
+    signs, sign_owner, owner = codes[sign].astype(np.uint64), owner[sign], owner[keep]
     codes = np.where(letter, codes, 0)[keep].astype(np.uint64)
     n = max(0, len(codes) - NGRAM + 1)
     grams, inside = np.zeros(n, dtype=np.uint64), np.ones(n, dtype=bool)
@@ -48,9 +62,14 @@ def _grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         grams = grams * np.uint64(0x100000001B3) + part
         if 0 < i < NGRAM - 1:
             inside &= part != 0
-    grams = (grams[inside] ^ (grams[inside] >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
     # The first blank may be the end of the text before; the second character is always the text's own.
-    return grams ^ (grams >> np.uint64(29)), owner[1 : n + 1][inside]
+    grams, owner = grams[inside], owner[1 : n + 1][inside]
+    if len(signs):
+        grams, owner = np.concatenate((grams, signs)), np.concatenate((owner, sign_owner))
+        order = np.argsort(owner, kind="stable")
+        grams, owner = grams[order], owner[order]
+    grams = (grams ^ (grams >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
+    return grams ^ (grams >> np.uint64(29)), owner
 
 
 def _pieces(texts: pd.Series) -> Iterator[tuple[list[int], list[str]]]:

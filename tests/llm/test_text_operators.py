@@ -8,7 +8,7 @@ import sentencepiece
 import xxhash
 from pyspark.sql import functions as F
 
-from admart.llm import markov, token_counts
+from admart.llm import markov, stages, token_counts
 from admart.llm.decontamination import benchmark_matches, edits
 from admart.llm.language_id import predict_language, train_language_filter
 from admart.llm.simhash import near_duplicate_groups, near_links
@@ -36,6 +36,18 @@ def test_language_is_learned_and_odd_texts_have_a_defined_one(spark, documents):
     assert docs.select(predict_language(spark, nothing, F.col("text")).alias("p")).select("p.lang").distinct().collect() == [("und",)]
 
 
+def test_texts_in_a_script_of_thousands_of_characters_are_kept(spark, documents):
+    # Invented sentences: Chinese characters drawn at random, the first ones more often.
+    rng = random.Random(7)
+    signs = [chr(0x4E00 + i) for i in range(3000)]
+    weights = list(itertools.accumulate(1 / (i + 10) for i in range(3000)))
+    sentence = lambda: "".join(rng.choices(signs, cum_weights=weights, k=rng.randint(5, 15))) + "。"
+    rows = [(i, "".join(sentence() for _ in range(rng.randint(1, 30))), "many") for i in range(2000)]
+    rows += [(i, words(rng, "aa", 40), "aa") for i in range(2000, 2100)] + [(3000, "αβγδε ζηθικ λμνξο " * 9, None)]
+    kept = {r.doc_id for r in stages.in_known_language(spark, documents(rows), "").collect()}
+    assert kept == set(range(2100))
+
+
 def test_token_counts_equal_the_tokenizers(spark, documents, monkeypatch):
     rng = random.Random(2)
     texts = ODD + ["".join(rng.choices("ab  ▁é\n.,1", k=rng.randint(1, 60))) for _ in range(300)] + ["seldom", "seldom", "q" * 500]
