@@ -45,9 +45,9 @@ def water_fill(sources: DataFrame, amount: float, max_epochs: float) -> DataFram
     return sources.withColumn("target", F.least(cap, weight * level).cast("double"))
 
 
-def _draw(key: str, seed: int) -> Column:
-    """A document's place in the sampling order: a seeded hash of its key."""
-    return F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(1 << KEY_BITS))
+def _draw(key: str, text: str, seed: int) -> Column:
+    """A document's place in the sampling order: a seeded hash of its key and text."""
+    return F.pmod(F.xxhash64(F.lit(seed), F.col(key), F.col(text)), F.lit(1 << KEY_BITS))
 
 
 def mix_sources(
@@ -60,10 +60,10 @@ def mix_sources(
     are all repeated as often as its target holds it whole, and for the rest
     of the target once more in the order of a seeded hash, up to the document
     that comes closest to it.  Runs over the same rows agree.  NULL is a source
-    like any other, rows that repeat a key are taken together, and a document
-    without words is taken like the rest and counts nothing.
+    like any other, rows alike in key and text are taken together, and a
+    document without words is taken like the rest and counts nothing.
     """
-    narrow = stored(docs.select(F.col(source).alias("source"), word_count(F.col(text)).alias("size"), _draw(key, seed).alias("key")), "mix")
+    narrow = stored(docs.select(F.col(source).alias("source"), word_count(F.col(text)).alias("size"), _draw(key, text, seed).alias("key")), "mix")
     sources = narrow.groupBy("source").agg(F.sum("size").alias("size"))
     amount = share * (narrow.agg(F.sum("size")).first()[0] or 0)
     filled = water_fill(stored(weighted(sources), "mix"), amount, max_epochs)
@@ -75,7 +75,7 @@ def mix_sources(
     cuts = weighted_cuts(narrow.select(F.xxhash64("source").alias("node"), "key", "size"), wanted)
     plan = small(stored(plan.join(cuts, "node", "left").drop("node"), "mix"))
     own = [F.col(f"`{c}`") for c in docs.columns if c not in ("size", "source_size", "target", "copies")]
-    once_more = F.coalesce(_draw(key, seed) < F.col("cut"), F.lit(False)).cast("long")
+    once_more = F.coalesce(_draw(key, text, seed) < F.col("cut"), F.lit(False)).cast("long")
     return docs.join(plan, docs[source].eqNullSafe(plan["_source"])).select(
         *own, word_count(F.col(text)).alias("size"), "source_size", "target", (F.col("_whole") + once_more).alias("copies")
     )

@@ -57,6 +57,13 @@ def test_mix_meets_capped_targets_and_agrees_on_reruns(spark, documents):
     assert mix_sources(docs.filter("false"), in_turn(1), share=1.5).count() == 0
 
 
+def test_mix_meets_its_target_where_many_texts_share_an_id(spark, documents):
+    docs = documents([(max(0, i - 200), f"text {i} " + "w " * (i % 7), None, "a") for i in range(600)])
+    for share in (0.2, 0.4, 0.6, 0.8):
+        r = mix_sources(docs, in_turn(1), share=share).agg(F.sum(F.col("size") * F.col("copies")).alias("taken"), F.max("target").alias("target")).first()
+        assert abs(r.taken - r.target) <= 8
+
+
 def brute_statistics(text):
     text = text or ""
     words, lines = re.findall(r"[^\x20\x09-\x0D]+", text), [x for x in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
