@@ -1,4 +1,4 @@
-"""Ready-made corpus queries over a folder of ``documents``, ``pages``, ``benchmark`` and ``labels``.
+"""Ready-made corpus queries over a folder of ``documents``, ``pages``, ``embeddings``, ``benchmark`` and ``labels``.
 
 Each function takes a session and the folder and runs one operator over whole tables.
 """
@@ -10,14 +10,17 @@ from pyspark.sql import functions as F
 
 from admart.llm.decontamination import benchmark_matches
 from admart.llm.language_id import predict_language, train_language_filter
+from admart.llm.licenses import NOTICES, Template, license_spans
 from admart.llm.markov import score_texts
 from admart.llm.mixing import in_turn, mix_sources
+from admart.llm.phrases import collocations
 from admart.llm.quality_rules import learn_decision_list, text_statistics
 from admart.llm.sharding import fit_shard_tree, number_within, text_bytes
 from admart.llm.simhash import near_duplicate_groups
 from admart.llm.token_counts import count_tokens
 from admart.llm.url_filter import ALLOW, BLOCK, judge_urls
 from admart.llm.warc import read_records, records, write_archives
+from admart.llm.whitening import whiten
 from admart.session import new_work_dir, stored
 
 
@@ -119,3 +122,34 @@ def language_model_scores(spark: SparkSession, location: str) -> DataFrame:
     held_out = F.coalesce(_fold(5) == 1, F.lit(False))
     docs = _read(spark, location, "documents").select("doc_id", held_out.alias("held_out"), "text")
     return score_texts(docs, ~F.col("held_out"))
+
+
+# Names of licenses; each place where one stands counts.
+LICENSE_NAMES = [Template("mit", "mit license"), Template("apache", "apache license"), Template("gpl", "general public license")]
+
+
+def license_labels(spark: SparkSession, location: str) -> DataFrame:
+    """The licenses that each document names, where it names them, and those that notices without a name add."""
+    docs = _read(spark, location, "documents")
+    spans = license_spans(docs.select("doc_id", "text"), [*LICENSE_NAMES, *NOTICES])
+    named = F.col("template") < len(LICENSE_NAMES)
+    at, listed = F.when(named, F.col("start")), lambda label: F.array_join(F.sort_array(F.collect_set(label)), ",")
+    return spans.groupBy("text_id", "doc_id", "n_words").agg(
+        F.count(at).alias("n_base"),
+        F.min(at).alias("first_word"),
+        F.max(at).alias("last_word"),
+        listed(F.when(named, F.col("label"))).alias("base_labels"),
+        listed("label").alias("labels"),
+        F.coalesce(F.max("share"), F.lit(0.0)).alias("score"),
+    ).drop("text_id")
+
+
+def whitened_embeddings(spark: SparkSession, location: str) -> DataFrame:
+    """Every embedding's place on the first four principal components of all distinct ones, each with variance one."""
+    white = whiten(_read(spark, location, "embeddings").select("vec_id", "embedding"), components=4)
+    return white.withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def phrase_collocations(spark: SparkSession, location: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words stick together most."""
+    return collocations(_read(spark, location, "documents"), max_words=5, min_count=100, top=2000)
