@@ -5,8 +5,10 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from admart.config import RunConfig
+from admart.config import RunConfig, date_lit
+from admart.operators.filters import date_range_filter
 from admart.plans import marts, staging
 from admart.session import stored
 from admart.sources.raw import RawTables
@@ -41,6 +43,20 @@ class Models:
             setattr(m, name, stored(getattr(self, name), "staged"))
         return m
 
+    def on_dates(self, first: str, last: str) -> "Models":
+        """The same models with only the staged events of some dates, equal to those of a full refresh.
+
+        Copies dated otherwise matter too, as a newer one may have moved its event
+        away, but only for events with a copy on these dates.  So only those
+        events are staged.
+        """
+        m = Models(self.raw, self.run)
+        there = date_range_filter(self.raw.events, "event_timestamp", first, last).select("event_id").distinct()
+        copies = self.raw.events.join(there, "event_id", "left_semi")
+        staged = staging.stage_events(copies, self.run, "full")
+        m.stg_events = staged.filter(F.col("event_date").between(date_lit(first), date_lit(last)))
+        return m
+
     @cached_property
     def stg_events(self) -> DataFrame:
         return staging.stage_events(self.raw.events, self.run, "full")

@@ -168,9 +168,10 @@ def category_country_report(spark: SparkSession, location: str) -> DataFrame:
 
 def drill_to_events(spark: SparkSession, location: str) -> DataFrame:
     """Staged events behind the 2026-03-15 Samsung Internet / br fact rows."""
-    m = _models(spark, location).materialised()
+    day = "2026-03-15"
+    m = _models(spark, location).on_dates(day, day)
     pick = (
-        (F.col("date") == F.lit("2026-03-15").cast("date"))
+        (F.col("date") == F.lit(day).cast("date"))
         & (F.col("browser") == F.lit("Samsung Internet"))
         & (F.col("country_code") == F.lit("br"))
     )
@@ -474,7 +475,7 @@ def upsert_staged_events(spark: SparkSession, location: str) -> DataFrame:
 def quarantine_invalid_events(spark: SparkSession, location: str) -> DataFrame:
     """Raw copies that break the raw contract, with their reasons."""
     mart = _mart(spark, location, "quarantine")
-    return loading.quarantine(mart.warehouse, mart.raw.events)
+    return loading.quarantine(mart.warehouse, mart.raw.events, location)
 
 
 def export_fact_csv(spark: SparkSession, location: str) -> DataFrame:

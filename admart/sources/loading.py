@@ -1,15 +1,16 @@
 """Loading delivered event files into the raw table, and validating copies.
 
 Files are read with the declared raw schema and appended as they are.  Each
-load run lands its files under a new batch id, then records them in a ledger;
-a restart that meets files already recorded skips them, and a batch that was
-written but not recorded is written again in place (its partition is
-replaced), so every file is loaded exactly once.
+load lands its rows under a new batch id, in the raw table and, where it
+validates them, in the quarantine table, and then records what it loaded in a
+ledger.  A restart that meets recorded deliveries skips them.  A batch that was
+written but not recorded gives its id to the next load, which first removes
+what that batch left in either table, so every delivery is loaded exactly once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +21,8 @@ from admart.sources.warehouse import Warehouse
 
 LEDGER = "loaded_files"
 RAW_TABLE = "raw_ad_events"
+QUARANTINE_TABLE = "quarantine"
+BATCH = "batch_id"
 # Files whose schemas are read at the same time.
 SCHEMA_READERS = 16
 
@@ -28,6 +31,10 @@ class SchemaMismatch(ValueError):
     """A delivered file lacks a declared column or holds it with another type."""
 
 
+class QuarantineMismatch(RuntimeError):
+    """Good and bad copies do not add up to the input."""
+
+
 def check_file_schema(spark: SparkSession, path: str) -> None:
     """Reject a file whose columns are missing or mistyped (metadata only)."""
     found = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
@@ -49,41 +56,52 @@ def has_declared_schema(spark: SparkSession, path: str) -> bool:
     return True
 
 
-def load_event_files(
-    warehouse: Warehouse, files: Sequence[str], table: str = RAW_TABLE
-) -> tuple[list[str], list[str]]:
+def _unloaded(warehouse: Warehouse, deliveries: Iterable[str]) -> list[str]:
+    """Those deliveries that the ledger doesn't list."""
+    spark = warehouse.spark
+    if not warehouse.exists(LEDGER):
+        warehouse.create(spark.createDataFrame([], f"path string, {BATCH} long"), LEDGER)
+    offered = spark.createDataFrame([(d,) for d in set(deliveries)], "path string")
+    return sorted(r.path for r in offered.join(warehouse.read(LEDGER), "path", "left_anti").collect())
+
+
+def _load_batch(warehouse: Warehouse, deliveries: Sequence[str], parts: dict[str, DataFrame], expected: int | None = None) -> None:
+    """Append each table's rows under one new batch id, check their number if it is known, then record the deliveries."""
+    batch_id = 1 + (warehouse.read(LEDGER).agg(F.max(BATCH)).first()[0] or 0)
+    for table in (RAW_TABLE, QUARANTINE_TABLE):
+        if warehouse.exists(table):
+            warehouse.drop_partitions(table, BATCH, [batch_id])
+    for table, rows in parts.items():
+        batch = rows.withColumn(BATCH, F.lit(batch_id).cast("long"))
+        if not warehouse.exists(table):
+            warehouse.create(batch, table, BATCH)
+        warehouse.append(batch, table, BATCH)
+    if expected is not None:
+        added = {table: warehouse.read(table).filter(F.col(BATCH) == batch_id).count() for table in parts}
+        if sum(added.values()) != expected:
+            raise QuarantineMismatch(f"{added} rows were added of {expected} delivered ones")
+    warehouse.append(warehouse.spark.createDataFrame([(d, batch_id) for d in deliveries], f"path string, {BATCH} long"), LEDGER)
+
+
+def load_event_files(warehouse: Warehouse, files: Sequence[str]) -> tuple[list[str], list[str]]:
     """Append every not-yet-loaded file to the raw table.
 
     Returns ``(loaded, rejected)`` file lists.  Good files of one call form
     one batch; rejected files are not loaded and not recorded.
     """
     spark = warehouse.spark
-    if not warehouse.exists(LEDGER):
-        warehouse.create(spark.createDataFrame([], "path string, batch_id long"), LEDGER)
-    if not warehouse.exists(table):
-        empty = spark.createDataFrame([], AD_EVENTS).withColumn("batch_id", F.lit(0).cast("long"))
-        warehouse.create(empty, table, "batch_id")
-    ledger = warehouse.read(LEDGER)
-    batch_id = 1 + (ledger.agg(F.max("batch_id")).first()[0] or 0)
-    offered = spark.createDataFrame([(f,) for f in set(files)], "path string")
-    fresh = sorted(r.path for r in offered.join(ledger, "path", "left_anti").collect())
+    fresh = _unloaded(warehouse, files)
     with ThreadPoolExecutor(SCHEMA_READERS) as readers:
         fits = list(readers.map(lambda f: has_declared_schema(spark, f), fresh))
     good = [f for f, ok in zip(fresh, fits) if ok]
-    rejected = [f for f, ok in zip(fresh, fits) if not ok]
     if good:
-        rows = spark.read.schema(AD_EVENTS).parquet(*good).select(*RAW_EVENT_COLUMNS)
-        batch = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        spec = f"PARTITION (batch_id = {batch_id})"
-        spark.sql(f"ALTER TABLE {warehouse.name(table)} DROP IF EXISTS {spec}")
-        warehouse.append(batch, table, "batch_id")
-        warehouse.append(spark.createDataFrame([(f, batch_id) for f in good], "path string, batch_id long"), LEDGER)
-    return good, rejected
+        _load_batch(warehouse, good, {RAW_TABLE: spark.read.schema(AD_EVENTS).parquet(*good).select(*RAW_EVENT_COLUMNS)})
+    return good, [f for f, ok in zip(fresh, fits) if not ok]
 
 
-def raw_table(warehouse: Warehouse, table: str = RAW_TABLE) -> DataFrame:
+def raw_table(warehouse: Warehouse) -> DataFrame:
     """The loaded raw events, in raw column order."""
-    return warehouse.read(table, RAW_EVENT_COLUMNS)
+    return warehouse.read(RAW_TABLE, RAW_EVENT_COLUMNS)
 
 
 # Event types a raw copy may carry, compared after lower-casing.
@@ -117,30 +135,15 @@ def split_valid(raw_events: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
-class QuarantineMismatch(RuntimeError):
-    """Good and bad copies do not add up to the input."""
+def quarantine(warehouse: Warehouse, raw_events: DataFrame, delivery: str) -> DataFrame:
+    """Add a delivery's good copies to the raw table and its bad ones, with reasons, to the quarantine table.
 
-
-def quarantine(
-    warehouse: Warehouse, raw_events: DataFrame, good_table: str = RAW_TABLE, bad_table: str = "quarantine"
-) -> DataFrame:
-    """Add good copies to the raw table and bad copies, with reasons, to a quarantine table.
-
-    Each call adds one delivery and keeps what the tables hold, also rows that
-    other loads put there.  The input is scanned once per table; afterwards the
-    added row counts are checked against the input count.  Returns all
-    quarantined copies.
+    ``delivery`` names it in the ledger that ``load_event_files`` uses too, so
+    both may fill the same tables, and a delivery that is there already adds
+    nothing.  The numbers of rows added are checked against the input's before
+    the delivery counts as loaded.  Returns all quarantined copies.
     """
-    rows = raw_events.select(*RAW_EVENT_COLUMNS)
-    good, bad = split_valid(rows)
-    added = []
-    for part, table in ((good, good_table), (bad, bad_table)):
-        if not warehouse.exists(table):
-            warehouse.create(part, table)
-        before = warehouse.read(table).count()
-        warehouse.append(part, table)
-        added.append(warehouse.read(table).count() - before)
-    n_in, (n_good, n_bad) = rows.count(), added
-    if n_good + n_bad != n_in:
-        raise QuarantineMismatch(f"{n_good} good + {n_bad} bad copies != {n_in} input copies")
-    return warehouse.read(bad_table, bad.columns)
+    good, bad = split_valid(raw_events.select(*RAW_EVENT_COLUMNS))
+    if _unloaded(warehouse, [delivery]):
+        _load_batch(warehouse, [delivery], {RAW_TABLE: good, QUARANTINE_TABLE: bad}, expected=raw_events.count())
+    return warehouse.read(QUARANTINE_TABLE, bad.columns)

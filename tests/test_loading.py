@@ -2,6 +2,7 @@
 
 import glob
 
+import pytest
 from pyspark.sql import functions as F
 
 from admart.session import new_work_dir
@@ -32,11 +33,39 @@ def test_files_load_once_and_mistyped_files_are_rejected(spark):
 def test_quarantine_keeps_earlier_deliveries(spark):
     wh = Warehouse(spark, new_work_dir(spark, "test-quarantine"))
     for name in ("first", "second"):
-        loading.quarantine(wh, spark.createDataFrame([event(name), event(name, filled=7)], AD_EVENTS))
+        loading.quarantine(wh, spark.createDataFrame([event(name), event(name, filled=7)], AD_EVENTS), name)
     assert sorted(r.event_id for r in wh.read(loading.RAW_TABLE).collect()) == ["first", "second"]
     assert wh.read("quarantine").count() == 2
 
 
+@pytest.mark.parametrize("first", ["files", "quarantine"])
+def test_loader_and_quarantine_share_their_tables(spark, monkeypatch, first):
+    work = new_work_dir(spark, "test-share")
+    wh = Warehouse(spark, f"{work}/wh")
+    spark.createDataFrame([event("file")], AD_EVENTS).coalesce(1).write.parquet(f"{work}/in")
+    files = spark.read.parquet(f"{work}/in").inputFiles()
+    delivery = spark.createDataFrame([event("good"), event("bad", filled=7)], AD_EVENTS)
+    loads = {"files": lambda: loading.load_event_files(wh, files), "quarantine": lambda: loading.quarantine(wh, delivery, "monday")}
+    whole = wh.append
+
+    def stop_between_tables(rows, table, *args, **kwargs):
+        if table == loading.QUARANTINE_TABLE:
+            raise InterruptedError
+        whole(rows, table, *args, **kwargs)
+
+    order = sorted(loads, key=lambda name: name != first)
+    for name in order:
+        if name == "quarantine":
+            monkeypatch.setattr(wh, "append", stop_between_tables)
+            with pytest.raises(InterruptedError):
+                loads[name]()
+            monkeypatch.setattr(wh, "append", whole)
+    for name in [*order, *order]:
+        loads[name]()
+    assert sorted(r.event_id for r in loading.raw_table(wh).collect()) == ["file", "good"]
+    assert [r.event_id for r in wh.read(loading.QUARANTINE_TABLE).collect()] == ["bad"]
+
+
 def test_quarantine_splits_copies_by_rule_in_order(spark):
     rows = [
         event("ok", event_type="Click"),
