@@ -170,7 +170,8 @@ def audit_out_of_flight(events: DataFrame, stg_campaigns: DataFrame) -> DataFram
     )
 
 
-def _off_list(value: str, items: str) -> Column:
+def off_list(value: str, items: str) -> Column:
+    """Whether a value is missing from a targeting list; NULL values and empty lists never miss."""
     v, lst = F.col(value), F.col(items)
     listed = F.exists(lst, lambda x: F.lower(x) == F.lower(v))
     return F.coalesce(v.isNotNull() & lst.isNotNull() & (F.size(lst) > 0) & ~listed, F.lit(False))
@@ -189,8 +190,8 @@ def audit_off_target(events: DataFrame, dim_campaigns: DataFrame) -> DataFrame:
         "campaign_id",
         "device_type",
         "country_code",
-        _off_list("device_type", "_devices").alias("off_device"),
-        _off_list("country_code", "_countries").alias("off_country"),
+        off_list("device_type", "_devices").alias("off_device"),
+        off_list("country_code", "_countries").alias("off_country"),
     )
     return flagged.filter(F.col("off_device") | F.col("off_country"))
 
@@ -209,8 +210,8 @@ def campaign_delivery_by_target(events: DataFrame, dim_campaigns: DataFrame) ->
     )
     flagged = lookup_join(events, lists, "campaign_id", "inner").select(
         "campaign_id",
-        _off_list("device_type", "_devices").alias("_off_d"),
-        _off_list("country_code", "_countries").alias("_off_c"),
+        off_list("device_type", "_devices").alias("_off_d"),
+        off_list("country_code", "_countries").alias("_off_c"),
     )
     per = flagged.groupBy("campaign_id").agg(
         F.count(F.lit(1)).alias("events"),

@@ -11,6 +11,8 @@ from admart.functions.metrics import ratio
 from admart.functions.timefns import hour_bucket
 from admart.operators.dedup import latest_by_key
 from admart.operators.joins import lookup_join
+from admart.plans.attribution import newest_matches
+from admart.plans.audits import off_list
 
 
 def hourly_fill_rate_drops(events: DataFrame, factor: str = "0.75", min_requests: int = 10, days: int = 7) -> DataFrame:
@@ -89,9 +91,8 @@ def campaign_reach_frequency(events: DataFrame, viewers: DataFrame) -> DataFrame
     Exposures are counted by campaign and viewer before they are counted by
     campaign, so neither a large campaign nor its unmatched events gather in one task.
     """
-    matches = latest_by_key(viewers.select("event_id", "viewer_id", "matched_at"), ["event_id"], ["matched_at"])
     exposures = events.filter((F.col("event_type") == "impression") & F.col("campaign_id").isNotNull()).select("event_id", "campaign_id")
-    seen = exposures.join(matches.select("event_id", "viewer_id"), "event_id", "left")
+    seen = exposures.join(newest_matches(viewers), "event_id", "left")
     per_viewer = seen.groupBy("campaign_id", "viewer_id").agg(F.count(F.lit(1)).alias("n"))
     matched = F.when(F.col("viewer_id").isNotNull(), F.col("n"))
     return (
@@ -107,3 +108,37 @@ def campaign_reach_frequency(events: DataFrame, viewers: DataFrame) -> DataFrame
             ratio(F.col("matched_impressions"), F.col("reach")).alias("avg_frequency"), "max_frequency",
         )
     )
+
+
+def campaign_available_supply(events: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """How many events fit each campaign's flight and targeting, how many of them stayed unfilled or were its own.
+
+    ``campaigns`` is the campaign dimension.  Events are counted by date, device
+    and country, also with either one or both left open.  A campaign then looks
+    up the values of its lists; an empty list looks up the open one.
+    """
+    value = lambda c: F.coalesce(F.concat(F.lit("="), F.lower(c)), F.lit(""))
+    counts = events.groupBy("event_date", value("device_type").alias("d"), value("country_code").alias("c")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("is_filled") == 0).alias("unfilled")
+    )
+    open_too = lambda c: F.explode(F.array(F.col(c), F.lit("*"))).alias(c)
+    supply = counts.select("event_date", "n", "unfilled", open_too("d"), "c").select("event_date", "n", "unfilled", "d", open_too("c"))
+    supply = supply.groupBy("event_date", "d", "c").agg(F.sum("n").alias("n"), F.sum("unfilled").alias("unfilled"))
+
+    def wanted(items: str):
+        listed = F.array_distinct(F.transform(items, lambda x: F.concat(F.lit("="), F.lower(x))))
+        return F.explode(F.when(F.size(items) > 0, F.concat(listed, F.array(F.lit("")))).otherwise(F.array(F.lit("*"))))
+
+    flight = ["campaign_id", "campaign_start_date", "campaign_end_date"]
+    keys = campaigns.select(*flight, "targeting_countries", wanted("targeting_device_types").alias("d")).select(*flight, "d", wanted("targeting_countries").alias("c"))
+    in_flight = F.col("event_date").between(F.col("campaign_start_date"), F.col("campaign_end_date"))
+    fitting = lookup_join(supply, keys, ["d", "c"], "inner").filter(in_flight).groupBy("campaign_id").agg(
+        F.sum("n").alias("fitting_requests"), F.sum("unfilled").alias("unfilled_requests")
+    )
+    lists = campaigns.select(*flight, "targeting_device_types", "targeting_countries")
+    named = lookup_join(events.filter(F.col("campaign_id").isNotNull()), lists, "campaign_id", "inner")
+    on_target = ~off_list("device_type", "targeting_device_types") & ~off_list("country_code", "targeting_countries")
+    own = named.filter(in_flight & on_target).groupBy("campaign_id").agg(F.count(F.lit(1)).alias("own_events"))
+    numbers = ["fitting_requests", "unfilled_requests", "own_events"]
+    found = campaigns.select("campaign_id").join(fitting, "campaign_id", "left").join(own, "campaign_id", "left").fillna(0, numbers)
+    return found.select("campaign_id", *numbers, ratio(F.col("own_events"), F.col("fitting_requests")).alias("own_share"))

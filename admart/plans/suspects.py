@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from admart.operators.joins import lookup_join
+from admart.functions.metrics import ratio
+from admart.operators.joins import attach_row, lookup_join
 from admart.plans import marts
 from admart.plans.audits import SEGMENT, audit_traffic_bursts
 from admart.plans.models import Models
+from admart.session import stored
 from admart.sources.warehouse import Warehouse
 
 
@@ -57,3 +59,34 @@ def isolate_suspect_traffic(warehouse: Warehouse, models: Models) -> DataFrame:
     if kept + set_aside != total:
         raise RuntimeError(f"{kept} trusted and {set_aside} suspect events do not add up to {total} staged ones")
     return suspects
+
+
+ATTRIBUTES = ["device_type", "browser", "country_code", "site_domain"]
+
+
+def suspect_combinations(models: Models, one_in: int = 10) -> DataFrame:
+    """Combinations of attributes that hold at least one in ``one_in`` of the events with a reason.
+
+    Events are first counted by their four attributes and reasons; only these
+    counts are then added up for every choice of attributes left open.  At most
+    ``one_in`` combinations of each choice can hold that share of a reason, so
+    those that all events are looked up in are few.
+    """
+    staged = stored(models.stg_events, "staged")
+    judged = with_reasons(staged, models.stg_campaigns, models.stg_ad_units, stored(audit_traffic_bursts(staged), "bursts"))
+    cells = stored(judged.groupBy(*[F.lower(a).alias(a) for a in ATTRIBUTES], "reasons").agg(F.count(F.lit(1)).alias("n")), "cells")
+    fixed = [[a for i, a in enumerate(ATTRIBUTES) if mask >> i & 1] for mask in range(1, 1 << len(ATTRIBUTES))]
+    # An attribute that is fixed has a value, so NULL always means open.
+    choices = F.filter(
+        F.array(*[F.when(F.forall(F.array(*own), lambda v: v.isNotNull()), F.struct(*[(F.col(a) if a in own else F.lit(None).cast("string")).alias(a) for a in ATTRIBUTES])) for own in fixed]),
+        lambda c: c.isNotNull(),
+    )
+    reasons = cells.select("n", *ATTRIBUTES, F.explode("reasons").alias("reason"))
+    totals = reasons.groupBy("reason").agg(F.sum("n").alias("with_reason"))
+    suspects = reasons.select("reason", "n", F.explode(choices).alias("fixed")).groupBy("reason", "fixed").agg(F.sum("n").alias("suspect_events"))
+    found = stored(suspects.join(F.broadcast(totals), "reason").filter(one_in * F.col("suspect_events") >= F.col("with_reason")), "combinations")
+    events = cells.select("n", F.explode(choices).alias("fixed")).join(F.broadcast(found.select("fixed").distinct()), "fixed").groupBy("fixed").agg(F.sum("n").alias("events"))
+    share = ratio(F.col("suspect_events"), F.col("events"))
+    return attach_row(found.join(events, "fixed"), cells.agg(F.sum("n").alias("_all"))).select(
+        "reason", "fixed.*", "suspect_events", "events", share.alias("suspect_share"), (share / ratio(F.col("with_reason"), F.col("_all"))).alias("lift")
+    )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from admart.config import RunConfig
 from admart.operators.filters import loaded_by
-from admart.plans import approx, audits, delivery, export, inventory, jobs, learning, marts, quality, reconciliation, reports, staging, suspects, upsert
+from admart.plans import approx, attribution, audits, changes, delivery, export, inventory, jobs, learning, marts, quality, reconciliation, reports, staging, suspects, upsert
 from admart.plans.models import Models
 from admart.plans.staging import rebase_dates
 from admart.session import new_work_dir
@@ -341,6 +341,38 @@ def campaign_reach_frequency(spark: SparkSession, location: str) -> DataFrame:
     return delivery.campaign_reach_frequency(_models(spark, location).stg_events, source_scan(spark, "event_viewers", location))
 
 
+def campaign_audience_overlap(spark: SparkSession, location: str) -> DataFrame:
+    """Pairs of an advertiser's campaigns that reached the same viewers."""
+    m = _models(spark, location)
+    return attribution.campaign_audience_overlap(m.stg_events, source_scan(spark, "event_viewers", location), m.stg_campaigns)
+
+
+def click_attribution(spark: SparkSession, location: str) -> DataFrame:
+    """Clicks credited to earlier impressions of the campaign, which weigh half as much for every week of age."""
+    return attribution.click_attribution(_models(spark, location).stg_events, source_scan(spark, "event_viewers", location), DEFAULT_RUN.start_date, 7)
+
+
+def campaign_available_supply(spark: SparkSession, location: str) -> DataFrame:
+    """Events that fit each campaign's flight and targeting, and how many of them stayed unfilled."""
+    m = _models(spark, location)
+    return delivery.campaign_available_supply(m.stg_events, m.dim_campaigns)
+
+
+def suspect_combinations(spark: SparkSession, location: str) -> DataFrame:
+    """Devices, browsers, countries and sites in which each kind of suspect traffic concentrates."""
+    return suspects.suspect_combinations(_models(spark, location))
+
+
+def revenue_change_drivers(spark: SparkSession, location: str) -> DataFrame:
+    """What changed each publisher's revenue in three weeks of March: traffic, fill rate or price."""
+    return changes.revenue_change_drivers(_models(spark, location).stg_events, ["2026-03-09", "2026-03-16", "2026-03-23"])
+
+
+def traffic_level_shifts(spark: SparkSession, location: str) -> DataFrame:
+    """The date on which each publisher's daily traffic moved to another level in March."""
+    return changes.traffic_level_shifts(_models(spark, location).stg_events, "2026-03-01", "2026-03-30")
+
+
 def reconcile_raw_to_fact(spark: SparkSession, location: str) -> DataFrame:
     """What became of every raw event copy, per date, next to the daily fact."""
     m = _models(spark, location)
