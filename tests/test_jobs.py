@@ -125,6 +125,16 @@ def test_upsert_merges_batches_compacts_and_resumes(spark):
     assert log.merged_batches() == {dt.date(2026, 3, 20)}
 
 
+def test_many_load_dates_are_merged_in_few_passes(spark, monkeypatch):
+    events = [event(f"e{i}", loaded=f"2026-03-{1 + i % 20:02d} 11:00:00") for i in range(40)]
+    raw = raw_tables(spark, events).events
+    log = upsert.CopyLog(Warehouse(spark, new_work_dir(spark, "test-upsert")))
+    passes, merge = [], log.merge
+    monkeypatch.setattr(log, "merge", lambda copies, batches: (passes.append(len(batches)), merge(copies, batches)))
+    upsert.upsert_by_load_date(log, raw, compact_every=15)
+    assert passes == [15, 5] and len(rows(log.current(), "event_id")) == 40
+
+
 def test_a_second_load_on_a_merged_date_is_merged_too(spark):
     raw = raw_tables(spark, [event("a", loaded="2026-03-10 09:00:00"), event("b", loaded="2026-03-10 15:00:00")]).events
     log = upsert.CopyLog(Warehouse(spark, new_work_dir(spark, "test-upsert")))
