@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from admart.llm.decontamination import benchmark_matches
+from admart.llm.decontamination import benchmark_passages
 from admart.llm.language_id import predict_language, train_language_filter
 from admart.llm.licenses import NOTICES, Template, license_spans
 from admart.llm.markov import score_texts
@@ -95,9 +95,7 @@ def near_duplicate_documents(spark: SparkSession, location: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, location: str) -> DataFrame:
     """Every benchmark item that a document holds, word for word or with a tenth of its characters changed."""
-    docs, benchmark = _read(spark, location, "documents"), _read(spark, location, "benchmark")
-    found = docs.select("doc_id", F.explode(benchmark_matches(spark, benchmark, F.col("text"))).alias("m"))
-    return found.select("doc_id", "m.item_id", "m.edits", "m.start", "m.end")
+    return benchmark_passages(_read(spark, location, "documents").select("doc_id", "text"), _read(spark, location, "benchmark"))
 
 
 URL_RULES = {"com/": ALLOW, "example.com/en/": BLOCK, "www.example.com/en/": ALLOW, "net/es/": BLOCK, "net/fr/": BLOCK}
@@ -113,7 +111,7 @@ def archived_pages(spark: SparkSession, location: str) -> DataFrame:
     path = new_work_dir(spark, "warc")
     write_archives(records(_read(spark, location, "pages")), path)
     return read_records(spark, path).select(
-        F.col("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast("long").alias("refers_to"), "intact"
+        F.col("record_id").try_cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").try_cast("long").alias("refers_to"), "intact"
     )
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from admart.llm.decontamination import benchmark_matches
+from admart.llm.decontamination import without_passages
 from admart.llm.language_id import UNDETERMINED, predict_language, train_language_filter
 from admart.llm.mixing import in_turn, mix_sources
 from admart.llm.sharding import fit_shard_tree
@@ -39,8 +39,7 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, location: str)
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """Drop documents that hold a benchmark item, word for word or nearly so."""
-    benchmark = spark.read.parquet(f"{location}/benchmark.parquet")
-    return docs.filter(F.size(benchmark_matches(spark, benchmark, F.col("text"))) == 0)
+    return without_passages(docs, spark.read.parquet(f"{location}/benchmark.parquet"))
 
 
 def mixed_to_weights(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import tracemalloc
 
 import numpy as np
 import sentencepiece
@@ -9,7 +10,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from admart.llm import markov, stages, token_counts
-from admart.llm.decontamination import benchmark_matches, edits
+from admart.llm.decontamination import _index, benchmark_passages, edits, without_passages
 from admart.llm.language_id import predict_language, train_language_filter
 from admart.llm.simhash import near_duplicate_groups, near_links
 from admart.llm.token_counts import count_tokens, default_model
@@ -150,23 +151,57 @@ def brute_edits(item, text):
     return min(row)
 
 
+def found_passages(docs, benchmark):
+    found = {}
+    for m in benchmark_passages(docs.withColumnRenamed("lang", "start"), benchmark).collect():
+        assert m.start < m.end and (m.doc_id, m.item_id) not in found
+        found[m.doc_id, m.item_id] = m.edits
+    return found
+
+
 def test_passages_are_found_exactly_up_to_the_edit_budget(spark, documents):
     rng = random.Random(6)
     letters = "abcdefghij "
+    clean = lambda t: " ".join((t or "").lower().split())
     item = "".join(rng.choices(letters, k=120)).strip()
-    benchmark = spark.createDataFrame([(1, item), (2, None), (3, "tiny"), (4, item[:60].upper())], "item_id long, text string")
-    texts = [None, "", item, "clean " * 50]
+    passages = {1: item, 2: None, 3: "tiny", 4: item[:60].upper(), **{n: "".join(rng.choices("abcdefghij", k=n)) for n in range(8, 35)}}
+    benchmark = spark.createDataFrame(list(passages.items()), "item_id long, text string")
+    texts = [None, "", item, "clean " * 50, item[5:], item[:-5]]
     for n in range(0, 30, 2):
         changed = list(item)
         for at in rng.sample(range(len(changed)), n):
             changed[at] = rng.choice(["", "z", changed[at] + "y"])
         texts.append("".join(rng.choices(letters, k=300)) + "".join(changed) + "".join(rng.choices(letters, k=50)))
-    found = documents(list(enumerate(texts))).select("text", benchmark_matches(spark, benchmark, F.col("text")).alias("m")).collect()
-    clean = lambda t: " ".join((t or "").lower().split())
-    for r in found:
-        got = {m.item_id: m.edits for m in r.m}
-        for i, passage in ((1, clean(item)), (4, clean(item[:60]))):
-            least, budget = brute_edits(passage, clean(r.text)), min(len(passage) // 10, (len(passage) - 8) // 8)
-            assert got.get(i) == (least if least <= budget else None)
-        assert set(got) <= {1, 4}
+    for n in range(8, 35):
+        for edited in range(5):
+            changed = list(passages[n])
+            for at in rng.sample(range(n), edited):
+                changed[at] = rng.choice(["", "z", changed[at] + "y"])
+            texts.append("".join(rng.choices(letters, k=rng.choice([0, 30]))) + "".join(changed) + " end" * rng.choice([0, 5]))
+    got = found_passages(documents(list(enumerate(texts))), benchmark)
+    expected = {}
+    for i, passage in passages.items():
+        for doc, text in enumerate(texts):
+            if passage and len(passage) >= 8 and (least := brute_edits(clean(passage), clean(text))) <= len(clean(passage)) // 10:
+                expected[doc, i] = least
+    assert got == expected
     assert edits("abc", "xxabxx", 1)[0] == 1 and edits("abc", "zzzz", 1) is None
+
+
+def test_short_items_count_as_whole_words_and_an_empty_benchmark_finds_nothing(spark, documents):
+    docs = documents(list(enumerate(["a tiny thing", "tinyness", "TINY", "x +1 y", "x+1y"])))
+    benchmark = spark.createDataFrame([(7, "Tiny"), (8, "+1"), (9, " ")], "item_id long, text string")
+    assert found_passages(docs, benchmark) == {(0, 7): 0, (2, 7): 0, (3, 8): 0}
+    assert found_passages(docs, benchmark.filter("false")) == {} and found_passages(docs.filter("false"), benchmark) == {}
+    assert without_passages(docs, benchmark).count() == 5
+
+
+def test_long_rows_of_one_character_stay_within_memory():
+    words = "here the table starts with a line of dashes and then it goes on for a while until the end of it"
+    dashes, line = words[:50] + "-" * 200 + words[50:], "-" * 100
+    (index,) = _index([(1, dashes), (2, line), (3, words)], 0.1)
+    tracemalloc.start()
+    assert index.matches("-" * 100_000 + dashes) == {0: (0, 100_000, 100_000 + len(dashes)), 1: (0, 0, 100)}
+    assert set(index.matches("-" * 100_000)) == {1}
+    assert tracemalloc.get_traced_memory()[1] < 100_000_000
+    tracemalloc.stop()
