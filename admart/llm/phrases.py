@@ -6,9 +6,9 @@ one per next word; when the trie is full, its largest subtrees leave as sorted
 runs, which Spark merges per phrase prefix.
 
 A phrase is only as frequent as its rarest part, so words are counted first,
-then pairs of frequent words, then longer phrases all of whose pairs are
-frequent.  Tasks learn which words and pairs are frequent from bitmaps of fixed
-size.  A bitmap may admit a rare one, which costs time but changes no count.
+then hashes of two and three neighbouring words, and last the phrases all of
+whose parts of that size may be frequent.  Tasks learn which ones may be from
+bitmaps of fixed size.  A bitmap may admit a rare one, which costs time but changes no count.
 """
 
 from __future__ import annotations
@@ -19,9 +19,10 @@ from itertools import chain, islice
 from zlib import crc32
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from admart.llm.weighted_cuts import small
@@ -39,7 +40,9 @@ MAX_HELD = 400_000
 ROWS_AT_ONCE = 50_000
 # Bits of a filter: 8 MB.
 FILTER_BITS = 1 << 26
-PAIR_FACTOR = 31
+# Words in the parts of a phrase that are looked up, and parts whose hashes a task sums before it passes them on.
+PART_WORDS = (2, 3)
+MAX_PARTS = 6_000_000
 ID_BYTES = 4
 
 
@@ -162,6 +165,15 @@ class WordIds(dict):
         self[word] = found
         return found
 
+    def hashes(self, row: np.ndarray, size: int, bits: int) -> np.ndarray:
+        """A hash of ``bits`` bits of every ``size`` neighbouring words, from the words' own checksums."""
+        each = np.array(self.checksums, dtype=np.uint64)[row]
+        mixed = each[: max(0, len(row) - size + 1)]
+        for k in range(1, size):
+            mixed = mixed * np.uint64(0x9E3779B97F4A7C15) + each[k : k + len(mixed)]
+            mixed = (mixed ^ (mixed >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
+        return mixed >> np.uint64(64 - bits)
+
     def write(self, phrases: list[bytes]) -> pa.Array:
         """The text of phrases that all have the same number of words."""
         ids = np.frombuffer(b"".join(phrases), dtype=">i4").astype(np.int32).reshape(len(phrases), -1)
@@ -190,12 +202,68 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(count, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
 
 
-def count_phrases(docs: DataFrame, shortest: int, longest: int, words: np.ndarray, pairs: np.ndarray | None = None) -> DataFrame:
-    """``(lang, phrase, n)`` of phrases whose words, and pairs of neighbouring words, the filters admit."""
-    shared = docs.sparkSession.sparkContext.broadcast((words, pairs))
+def frequent_parts(docs: DataFrame, words: np.ndarray, bits: int, min_count: int) -> DataFrame:
+    """``number``: the hashes, of ``bits`` bits, under which ``PART_WORDS`` frequent words in a row occur ``min_count`` times or more.
+
+    The upper bits number a range.  A range's hashes travel as two packed bytes
+    each, in order, behind the number of hashes for each value of the middle
+    bits.  A range holds about 2^22 hashes at most if ``bits`` grows with the words.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(words)
+
+    def pack(slots: list[np.ndarray]) -> pa.RecordBatch:
+        found, times = np.unique(np.concatenate([np.zeros(0, dtype=np.uint64), *slots]), return_counts=True)
+        range_, first = np.unique(found >> np.uint64(24), return_index=True)
+        middle, low = (found >> np.uint64(16)).astype(np.uint8), found.astype("<u2")
+        spans = list(zip(first, [*first[1:], len(found)]))
+        return pa.RecordBatch.from_pydict({
+            "range": pa.array(range_.astype(np.int32)),
+            "sizes": pa.array([np.bincount(middle[a:b], minlength=256).astype("<u4").tobytes() for a, b in spans], pa.binary()),
+            "low": pa.array([low[a:b].tobytes() for a, b in spans], pa.binary()),
+            "times": pa.array([times[a:b].astype("<u4").tobytes() for a, b in spans], pa.binary()),
+        })
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids: dict[str, WordIds] = defaultdict(lambda: WordIds(shared.value))
+        held, size = [], 0
+        for lang, block, again in _by_language(batches, PART_WORDS[-1] - 1):
+            row = np.fromiter(map(ids[lang].__getitem__, block), dtype=np.int32, count=len(block))
+            for n in PART_WORDS:
+                hashes, fresh = ids[lang].hashes(row, n, bits), max(0, again - n + 1)
+                held.append(hashes[fresh:][_all_of(row > 0, n)[fresh:]])
+                size += len(held[-1])
+            if size > MAX_PARTS:
+                yield pack(held)
+                held, size = [], 0
+            if sum(map(len, ids.values())) > MAX_HELD:
+                ids.clear()
+        yield pack(held)
+
+    def add_up(packed: pd.DataFrame) -> pd.DataFrame:
+        sizes = [np.frombuffer(b, dtype="<u4") for b in packed["sizes"]]
+        middle = np.concatenate([np.repeat(np.arange(256), n) for n in sizes])
+        slots, place = np.unique(middle << 16 | np.frombuffer(b"".join(packed["low"]), dtype="<u2"), return_inverse=True)
+        often = np.bincount(place, weights=np.frombuffer(b"".join(packed["times"]), dtype="<u4")) >= min_count
+        return pd.DataFrame({"number": (int(packed["range"].iloc[0]) << 24) + slots[often]})
+
+    return docs.mapInArrow(count, "range int, sizes binary, low binary, times binary").groupBy("range").applyInPandas(add_up, "number long")
+
+
+def _all_of(admitted: np.ndarray, n: int) -> np.ndarray:
+    """Whether ``n`` in a row are admitted, for each place where such a row starts."""
+    size = max(0, len(admitted) - n + 1)
+    out = admitted[:size].copy()
+    for k in range(1, n):
+        out &= admitted[k : k + size]
+    return out
+
+
+def count_phrases(docs: DataFrame, longest: int, words: np.ndarray, parts: np.ndarray, bits: int) -> DataFrame:
+    """``(lang, phrase, n)`` of phrases of two words or more whose words, and parts of ``PART_WORDS`` words, the filters admit."""
+    shared = docs.sparkSession.sparkContext.broadcast((words, parts))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known_words, known_pairs = shared.value
+        known_words, known_parts = shared.value
         ids: dict[str, WordIds] = defaultdict(lambda: WordIds(known_words))
         tries: dict[str, PhraseTrie] = defaultdict(PhraseTrie)
 
@@ -208,20 +276,17 @@ def count_phrases(docs: DataFrame, shortest: int, longest: int, words: np.ndarra
                         yield _counts(lang, "phrase", ids[lang].write(phrases), counts)
 
         for lang, block, again in _by_language(batches, longest - 1):
-            own = ids[lang]
-            row = np.fromiter(map(own.__getitem__, block), dtype=np.int32, count=len(block))
-            follows = (row[:-1] > 0) & (row[1:] > 0)
-            if known_pairs is not None:
-                checksums = np.array(own.checksums, dtype=np.int64)[row]
-                follows &= admitted(known_pairs, PAIR_FACTOR * checksums[:-1] + checksums[1:])
-            raw, unbroken = row.astype(">i4").tobytes(), follows
+            row = np.fromiter(map(ids[lang].__getitem__, block), dtype=np.int32, count=len(block))
+            raw = row.astype(">i4").tobytes()
+            known = {n: _all_of(row > 0, n) & admitted(known_parts, ids[lang].hashes(row, n, bits).astype(np.int64)) for n in PART_WORDS}
             for n in range(2, longest + 1):
+                unbroken = _all_of(known[2], n - 1)
                 if n > 2:
-                    unbroken = unbroken[:-1] & follows[n - 2 :]
-                if n >= shortest:
-                    # A phrase inside the repeated words was counted with the block before.
-                    starts = np.flatnonzero(unbroken[max(0, again - n + 1) :]) + max(0, again - n + 1)
-                    tries[lang].add([raw[i : i + n * ID_BYTES] for i in (starts * ID_BYTES).tolist()])
+                    unbroken &= _all_of(known[3], n - 2)
+                # A phrase inside the repeated words was counted with the block before.
+                fresh = max(0, again - n + 1)
+                starts = (np.flatnonzero(unbroken[fresh:]) + fresh) * ID_BYTES
+                tries[lang].add([raw[i : i + n * ID_BYTES] for i in starts.tolist()])
             if sum(map(len, tries.values())) > MAX_HELD:
                 yield from spill(MAX_HELD // 2)
             if sum(map(len, ids.values())) > MAX_HELD:
@@ -234,20 +299,13 @@ def count_phrases(docs: DataFrame, shortest: int, longest: int, words: np.ndarra
     return runs.repartition("lang", "prefix").groupBy("lang", "prefix", "phrase").agg(F.sum("n").alias("n")).drop("prefix")
 
 
-def _checksum(word: Column) -> Column:
-    return F.crc32(word.cast("binary"))
-
-
 def frequent_phrases(docs: DataFrame, words: DataFrame, max_words: int, min_count: int) -> DataFrame:
     """``(lang, phrase, n)`` of the phrases of 2 to ``max_words`` words that occur ``min_count`` times or more in a language."""
-    known_words = frequency_filter(words.filter(F.col("n") >= min_count).select(_checksum(F.col("word")).alias("number")))
-    often = F.col("n") >= min_count
-    pairs = stored(count_phrases(docs, 2, 2, known_words).filter(often), "phrases")
-    if max_words < 3:
-        return pairs
-    first, second = (_checksum(F.substring_index("phrase", " ", i)) for i in (1, -1))
-    known_pairs = frequency_filter(pairs.select((PAIR_FACTOR * first + second).alias("number")))
-    return pairs.unionByName(stored(count_phrases(docs, 3, max_words, known_words, known_pairs).filter(often), "phrases"))
+    known_words = frequency_filter(words.filter(F.col("n") >= min_count).select(F.crc32(F.col("word").cast("binary")).alias("number")))
+    total = words.agg(F.sum("n")).first()[0] or 0
+    bits = max(32, total.bit_length() + 3)
+    known_parts = frequency_filter(frequent_parts(docs, known_words, bits, min_count))
+    return stored(count_phrases(docs, max_words, known_words, known_parts, bits).filter(F.col("n") >= min_count), "phrases")
 
 
 def weakest_cuts(phrases: DataFrame, words: DataFrame) -> DataFrame:
