@@ -17,15 +17,18 @@ from admart.llm.mixing import WORD_BREAK
 from admart.session import stored
 
 WINDOW = 8
+COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+FEATURES = ["word_length", "symbols_per_word", "repeated_line_share", "repeated_word_share", "capital_share"]
 
 
 def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with word, symbol, line and repetition counts and the shares that rules may test.
 
     Repetition: 8-word windows that occur twice or more are found by hash, and
-    the words they cover are counted once each.  NULL texts count as empty.
+    the words they cover are counted once each.  NULL texts count as empty, and
+    columns named like a result are replaced.
     """
-    own = [F.col(f"`{c}`") for c in docs.columns]
+    own = [F.col(f"`{c}`") for c in docs.columns if c not in (*COUNTS, *FEATURES)]
     content = F.coalesce(F.col(text), F.lit(""))
     split = docs.select(
         *own,
@@ -75,9 +78,6 @@ def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
     )
 
 
-FEATURES = ["word_length", "symbols_per_word", "repeated_line_share", "repeated_word_share", "capital_share"]
-
-
 @dataclass(frozen=True)
 class Test:
     """One threshold: ``feature >= at`` or ``feature < at``."""
@@ -139,19 +139,20 @@ def _best_test(rows: DataFrame, thresholds: dict[str, list[float]]) -> Test | No
 
 
 def learn_decision_list(
-    labelled: DataFrame, bad: str, max_rules: int = 8, max_tests: int = 3, min_precision: float = 0.8, min_found: int = 5
+    labelled: DataFrame, bad: str, key: str = "doc_id", max_rules: int = 8, max_tests: int = 3, min_precision: float = 0.8, min_found: int = 5
 ) -> DecisionList:
     """Grow and prune rules for the rows where ``bad`` is 1, until no more of them are worth having.
 
-    Two thirds of the rows grow a rule, test by test; the last third decides how
+    Two thirds of the rows, chosen by a hash of ``key``, grow a rule, test by test; the last third decides how
     many of its tests to keep, and whether it is kept at all: it must be right
     in ``min_precision`` of at least ``min_found`` documents.  Rows that a kept
     rule covers leave the table.  Rows without a label are ignored, and without
-    bad rows the list is empty.
+    bad rows the list is empty.  The same rows give the same list however they
+    are stored.
     """
-    rows = stored(labelled.filter(F.col(bad).isNotNull()).select(F.col(bad).cast("int").alias("bad"), (F.rand(7) < 0.67).alias("grow"), *FEATURES), "rules")
+    rows = stored(labelled.filter(F.col(bad).isNotNull()).select(F.col(bad).cast("int").alias("bad"), (F.pmod(F.xxhash64(key), F.lit(3)) > 0).alias("grow"), *FEATURES), "rules")
     spread = [i / 50 for i in range(1, 50)]
-    marks = rows.groupBy("bad").agg(*[F.percentile_approx(f, spread).alias(f) for f in FEATURES]).collect()
+    marks = rows.groupBy("bad").agg(*[F.percentile(F.round(f, 4), spread).alias(f) for f in FEATURES]).collect()
     thresholds = {f: sorted({v for r in marks for v in r[f]}) for f in FEATURES}
     rules: list[list[Test]] = []
     left = rows

@@ -90,6 +90,15 @@ def test_statistics_match_brute_force_and_rules_hold_on_other_rows(spark, docume
     assert learn_decision_list(docs.filter("false"), "bad").rules == []
 
 
+def test_the_same_rows_give_the_same_rules_however_they_are_stored(spark, documents):
+    rng = random.Random(8)
+    # Made-up labels: bad documents tend to have more symbols.
+    docs = documents([(i, " ".join(rng.choices(["word", "an", "other", "#", "$x", "Y"], weights=[5, 5, 5, 3 * (i % 3 == 0), 1, 1], k=60))) for i in range(900)])
+    rows = text_statistics(docs.withColumn("n_words", F.lit("own"))).withColumn("bad", (F.col("doc_id") % 3 == 0).cast("int"))
+    lists = [learn_decision_list(rows.repartition(n, "text"), "bad").rules for n in (2, 7)]
+    assert lists[0] == lists[1] != []
+
+
 def test_urls_follow_the_longest_rule_and_the_rest_is_learned(spark):
     urls = {
         "http://A.Example.com/en/1?x=/": ("a.example.com", "/en/1", "example.com/en/", "block"),
@@ -99,7 +108,7 @@ def test_urls_follow_the_longest_rule_and_the_rest_is_learned(spark):
         "no address": ("", "", None, None),
         None: ("", "", None, None),
     }
-    pages = spark.createDataFrame([(i, u, "kept") for i, u in enumerate(urls)], "page_id long, url string, rule_note string")
+    pages = spark.createDataFrame([(i, u, "kept") for i, u in enumerate(urls)], "page_id long, url string, rule_note string").withColumns({"length": F.lit(1), "block_score": F.lit("own")})
     for r in judge_urls(pages, queries.URL_RULES).collect():
         host, path, rule, verdict = urls[r.url]
         assert (r.host, r.path, r.rule) == (host, path, rule) and r.verdict in ([verdict] if verdict else ["allow", "block"]) and r.rule_note == "kept"
