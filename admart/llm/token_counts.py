@@ -1,4 +1,4 @@
-"""Exact token counts without building token ids.
+"""Exact token counts, with token ids built only once for each distinct pre-token.
 
 A text is cut into pre-tokens: the blanks before a word, and the word.  No
 piece of the vocabulary reaches from the end of one pre-token into the next,

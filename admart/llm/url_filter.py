@@ -73,7 +73,8 @@ class UrlModel:
 
     def score(self, urls: DataFrame, url: str = "url", out: str = "block_score") -> DataFrame:
         """``urls`` with the probability that an address belongs on the block list."""
-        known = _with_shares(lexical_features(urls.select("*", F.struct("*").alias("_row")), url), self.shares, self.base)
+        own = F.struct(*[F.col(f"`{c}`") for c in urls.columns if c != out])
+        known = _with_shares(lexical_features(urls.select(F.col(url).alias("url"), own.alias("_row"))), self.shares, self.base)
         scored = self.trees.transform(_vector(known))
         return scored.select("_row.*", vector_to_array("probability")[1].alias(out))
 
@@ -117,10 +118,11 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], url: str = "url", thresh
 
     The longest fitting rule decides.  The addresses that rules decide are also
     the labelled ones from which the trees learn to judge the others; without
-    labels of both kinds, what no rule blocks is allowed.
+    labels of both kinds, what no rule blocks is allowed.  Columns named like a
+    result are replaced.
     """
     host, path = host_and_path(F.col(url))
-    own = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
+    own = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict", "block_score")]
     ruled = pages.select(*own, host.alias("host"), path.alias("path")).withColumn("_m", matching_rule(rules, F.col("host"), F.col("path")))
     labelled = ruled.filter(F.col("_m").isNotNull()).select(url, (F.col("_m.verdict") == BLOCK).cast("int").alias("blocked"))
     model = train_url_model(labelled, url)

@@ -2,7 +2,8 @@
 
 A payload longer than one chunk becomes a segmented record: a first record
 and continuation records, tied together by record identifier and segment
-number.  Neither side ever holds more than a chunk of a payload at a time.
+number.  The reader never holds more than a chunk of a payload; the writer
+takes payloads as table rows, so it holds one whole payload at a time.
 Archives are gzipped text files that Spark writes, so they can live in any
 store that Spark reaches.
 """
