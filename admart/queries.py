@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from admart.config import RunConfig
 from admart.operators.filters import loaded_by
-from admart.plans import approx, attribution, audits, changes, delivery, export, inventory, jobs, learning, marts, quality, reconciliation, reports, staging, suspects, upsert
+from admart.plans import approx, attribution, audits, changes, delivery, export, inventory, jobs, learning, marts, quality, reconciliation, reports, staging, statements, suspects, upsert
 from admart.plans.models import Models
 from admart.plans.staging import rebase_dates
 from admart.session import new_work_dir
@@ -496,6 +496,12 @@ def repair_late_dates(spark: SparkSession, location: str) -> DataFrame:
     return jobs.repair_late_dates(_replay(spark, location), DEFAULT_RUN, loaded_only=True)
 
 
+def publisher_statements(spark: SparkSession, location: str) -> DataFrame:
+    """The revenue statements of February, March and April 2026, per publisher and month of earning."""
+    mart = _mart(spark, location, "statements")
+    return statements.close_months(mart.warehouse, mart.raw.events, [dt.date(2026, month, 1) for month in (2, 3, 4)])
+
+
 def upsert_staged_events(spark: SparkSession, location: str) -> DataFrame:
     """Staged events kept by merging one load batch per day, newest copy wins."""
     mart = _mart(spark, location, "upsert")
