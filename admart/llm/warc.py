@@ -2,8 +2,8 @@
 
 A payload longer than one chunk becomes a segmented record: a first record
 and continuation records, tied together by record identifier and segment
-number.  The reader never holds more than a chunk of a payload; the writer
-takes payloads as table rows, so it holds one whole payload at a time.
+number.  The writer cuts each payload where it is read from the table, so only
+chunks are shuffled, joined and written; the reader never holds more than one.
 Archives are gzipped text files that Spark writes, so they can live in any
 store that Spark reaches.
 """
@@ -29,56 +29,64 @@ def _line(name: str, value: Column) -> Column:
     return F.coalesce(F.concat(F.lit(f"{name}: "), value.cast("string"), F.lit("\r\n")), F.lit(""))
 
 
-def records(pages: DataFrame, key: str = "page_id", url: str = "url", payload: str = "html") -> DataFrame:
-    """One row per page with its payload's bytes, length and SHA-1, and the page it revisits, if any.
+def _revisits(digests: DataFrame) -> DataFrame:
+    """``(key, digest, refers_to)`` of the payloads that need not be stored: the page with the largest key has the same."""
+    last = digests.filter(F.col("bytes") >= MIN_REVISIT_BYTES).groupBy("digest").agg(F.max("key").alias("refers_to"), F.count(F.lit(1)).alias("_n"))
+    return digests.join(last.filter("_n > 1").drop("_n"), "digest").filter(F.col("key") != F.col("refers_to")).select("key", "digest", "refers_to").distinct()
+
+
+def records(pages: DataFrame, key: str = "page_id", url: str = "url", payload: str = "html", chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+    """The chunks of every page's payload, with the whole payload's length and SHA-1, and the page it revisits, if any.
 
     Of the pages with equal payloads of ``MIN_REVISIT_BYTES`` or more, the one
-    with the largest key is stored whole; the others refer to it.  Rows that
-    repeat a key may have different payloads; each is judged by its own.
+    with the largest key is stored whole; the others refer to it and have one
+    empty chunk.  Rows that repeat a key may have different payloads; each is
+    judged by its own.
     """
     body = F.coalesce(F.col(payload), F.lit("")).cast("binary")
-    digests = pages.select(F.octet_length(body).alias("bytes"), F.sha1(body).alias("digest"), F.col(key).alias("_key"))
-    last = digests.filter(F.col("bytes") >= MIN_REVISIT_BYTES).groupBy("digest").agg(F.max("_key").alias("_last"), F.count(F.lit(1)).alias("_n"))
-    shared = last.filter("_n > 1").select(F.col("digest").alias("_digest"), "_last")
-    whole = pages.select(F.col(key).alias("key"), F.col(url).alias("url"), body.alias("body"), F.sha1(body).alias("digest"))
-    revisits = (
-        digests.join(shared, F.col("digest") == F.col("_digest")).filter(F.col("_key") != F.col("_last")).select(F.col("_key").alias("_copy"), "_digest", F.col("_last").alias("refers_to"))
+    whole = pages.select(F.col(key).alias("key"), F.col(url).alias("url"), F.octet_length(body).alias("bytes"), F.sha1(body).alias("digest"), body.alias("body"))
+    whole = whole.withColumn("row", F.monotonically_increasing_id())
+    last = F.greatest(F.ceil(F.col("bytes") / chunk_bytes) - 1, F.lit(0)).cast("int")
+    numbered = whole.select("*", last.alias("last"), F.explode(F.sequence(F.lit(0), last)).alias("chunk"))
+    chunks = numbered.withColumn("part", F.substring("body", F.col("chunk") * chunk_bytes + 1, F.lit(chunk_bytes))).drop("body")
+    known = chunks.join(_revisits(whole.select("key", "digest", "bytes")), ["key", "digest"], "left")
+    stays = F.col("refers_to").isNull()
+    return known.filter(stays | (F.col("chunk") == 0)).withColumns(
+        {"last": F.when(stays, F.col("last")).otherwise(0), "part": F.when(stays, F.col("part")).otherwise(F.lit(b""))}
     )
-    same = (F.col("key") == F.col("_copy")) & (F.col("digest") == F.col("_digest"))
-    return whole.join(revisits.distinct(), same, "left").drop("_copy", "_digest")
-
-
-def write_archives(found: DataFrame, path: str, chunk_bytes: int = CHUNK_BYTES) -> None:
-    """Write the rows of ``records`` as WARC/1.1 files: responses, segmented where long, and revisits."""
-    size = F.octet_length("body")
-    stored_bytes = F.when(F.col("refers_to").isNull(), size).otherwise(0)
-    last = F.greatest(F.ceil(stored_bytes / chunk_bytes) - 1, F.lit(0)).cast("int")
-    chunks = found.select("*", size.alias("_bytes"), last.alias("_last"), F.explode(F.sequence(F.lit(0), last)).alias("_chunk"))
-    first, segmented = F.col("_chunk") == 0, F.col("_last") > 0
-    part = F.when(F.col("refers_to").isNull(), F.substring("body", F.col("_chunk") * chunk_bytes + 1, F.lit(chunk_bytes))).otherwise(F.lit(b""))
-    http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=UTF-8\r\nContent-Length: "), F.col("_bytes").cast("string"), F.lit(END))
+
+
+def write_archives(found: DataFrame, path: str) -> None:
+    """Write the rows of ``records`` as WARC/1.1 files: responses, segmented where long, and revisits.
+
+    All chunks of a page leave one task and meet in one task, so sorting there
+    puts a record's segments one after another in one file.
+    """
+    first, segmented = F.col("chunk") == 0, F.col("last") > 0
+    http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=UTF-8\r\nContent-Length: "), F.col("bytes").cast("string"), F.lit(END))
     block_head = F.when(first, http).otherwise("")
     urn = lambda c, n: F.concat(F.lit("<urn:page:"), F.coalesce(c.cast("string"), F.lit("")), F.when(n > 0, F.concat(F.lit(":"), n.cast("string"))).otherwise(""), F.lit(">"))
     kind = F.when(~first, "continuation").when(F.col("refers_to").isNotNull(), "revisit").otherwise("response")
     header = F.concat(
         F.lit("WARC/1.1\r\n"),
         _line("WARC-Type", kind),
-        _line("WARC-Record-ID", urn(F.col("key"), F.col("_chunk"))),
+        _line("WARC-Record-ID", urn(F.col("key"), F.col("chunk"))),
         _line("WARC-Date", F.lit("1970-01-01T00:00:00Z")),
         _line("WARC-Target-URI", F.regexp_replace("url", r"[\x00-\x20\x7F]", "%20")),
         _line("WARC-Payload-Digest", F.when(first, F.concat(F.lit("sha1:"), "digest"))),
-        _line("X-Payload-Length", F.when(first, F.col("_bytes"))),
+        _line("X-Payload-Length", F.when(first, F.col("bytes"))),
         _line("WARC-Refers-To", F.when(F.col("refers_to").isNotNull(), urn(F.col("refers_to"), F.lit(0)))),
         _line("WARC-Profile", F.when(F.col("refers_to").isNotNull(), F.lit("http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"))),
-        _line("WARC-Segment-Number", F.when(segmented, F.col("_chunk") + 1)),
+        _line("WARC-Segment-Number", F.when(segmented, F.col("chunk") + 1)),
         _line("WARC-Segment-Origin-ID", F.when(~first, urn(F.col("key"), F.lit(0)))),
-        _line("WARC-Segment-Total-Length", F.when(segmented & (F.col("_chunk") == F.col("_last")), F.octet_length(http) + F.col("_bytes"))),
+        _line("WARC-Segment-Total-Length", F.when(segmented & (F.col("chunk") == F.col("last")), F.octet_length(http) + F.col("bytes"))),
         _line("Content-Type", F.when(first, F.lit("application/http; msgtype=response"))),
-        _line("Content-Length", F.octet_length(block_head) + F.octet_length(part)),
+        _line("Content-Length", F.octet_length(block_head) + F.octet_length("part")),
         F.lit("\r\n"),
     )
-    record = F.concat(header.cast("binary"), block_head.cast("binary"), part).cast("string")
-    chunks.select(record.alias("value")).write.option("lineSep", END).option("compression", "gzip").text(path)
+    record = F.concat(header.cast("binary"), block_head.cast("binary"), F.col("part")).cast("string")
+    in_order = found.sortWithinPartitions("row", "chunk")
+    in_order.select(record.alias("value")).write.option("lineSep", END).option("compression", "gzip").text(path)
 
 
 class _Stream:

@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -118,12 +119,19 @@ def test_urls_follow_the_longest_rule_and_the_rest_is_learned(spark):
     assert len(rest) == 480 and all((r.verdict == "block") == (".bad." in r.url) for r in rest)
 
 
-def test_archives_give_back_every_payload_digest(spark):
+@pytest.mark.parametrize("broadcast_limit", ["10MB", "-1"])
+def test_archives_give_back_every_payload_digest(spark, broadcast_limit):
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    usual = spark.conf.get(limit)
+    spark.conf.set(limit, broadcast_limit)
     big = "é\r\n\r\nWARC/1.1\r\n" * 700
     html = [None, "", "short", "short", big, big, big, "x\r\n", "\r\n\r\n", "a" * 1000, "a" * 1000, "a" * 999, "a" * 999]
     pages = spark.createDataFrame([(i, None if i == 3 else f"http://h/{i} \r\n", h) for i, h in enumerate(html)], "page_id long, url string, html string")
     path = new_work_dir(spark, "test-warc")
-    warc.write_archives(warc.records(pages), path, chunk_bytes=1000)
+    try:
+        warc.write_archives(warc.records(pages, chunk_bytes=1000), path)
+    finally:
+        spark.conf.set(limit, usual)
     got = {int(r.record_id): r for r in warc.read_records(spark, path).collect()}
     last = {h: i for i, h in enumerate(html)}
     assert len(got) == len(html)
