@@ -92,13 +92,13 @@ def _distinct(texts: DataFrame, model: Broadcast) -> DataFrame:
     return tallied.groupBy("part").agg(F.sum("n").alias("n")).withColumn("pieces", count("part"))
 
 
-def _most_frequent(counts: DataFrame) -> DataFrame:
-    """The most frequent pre-tokens, at most ``MAX_COMMON``: all from a frequency on that a histogram gives."""
+def most_frequent(counts: DataFrame, most: int) -> DataFrame:
+    """The rows with the largest ``n``, at most ``most``: all from a frequency on that a histogram gives."""
     level = F.floor(8 * F.log2("n"))
     held, least = 0, None
     for r in counts.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
         held += r["count"]
-        if held > MAX_COMMON:
+        if held > most:
             break
         least = r["level"]
     return counts.filter(level >= least) if least is not None else counts.limit(0)
@@ -120,7 +120,7 @@ def count_tokens(docs: DataFrame, text: str = "text", model_file: str | None = N
     with open(model_file or default_model(), "rb") as f:
         model = spark.sparkContext.broadcast(f.read())
     counts = stored(_distinct(docs.select(F.col(text).alias("text")), model), "tokens")
-    top = _most_frequent(counts).select("part", "pieces").toPandas()
+    top = most_frequent(counts, MAX_COMMON).select("part", "pieces").toPandas()
     common = spark.sparkContext.broadcast(dict(zip(top["part"], top["pieces"].tolist())))
 
     @F.pandas_udf("tokens long, parts array<string>, times array<long>")
