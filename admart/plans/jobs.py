@@ -122,15 +122,15 @@ class Mart:
 
     def full_fact(self) -> DataFrame:
         """Recreate the daily fact from the stored staged events."""
-        df = marts.fact_daily(self.events(), self.dim_publishers())
-        return self.warehouse.replace_table(df, FACT, "date", FACT_SORT)
+        df = marts.fact_daily(self.events(), self.dim_publishers(), self.warehouse.parts_per_date(EVENTS))
+        return self.warehouse.replace_table(df, FACT, "date", FACT_SORT, gathered=True)
 
     def incremental_fact(self, run: RunConfig) -> DataFrame:
         """Replace the lookback window's dates of the fact from the stored staged rows."""
         lo, hi = run.window
         staged = self.events().filter(F.col("event_date").between(date_lit(lo), date_lit(hi)))
-        df = marts.fact_daily(staged, self.dim_publishers())
-        self.warehouse.replace_date_range(df, FACT, "date", lo, hi, sort_by=FACT_SORT)
+        df = marts.fact_daily(staged, self.dim_publishers(), self.warehouse.parts_per_date(EVENTS))
+        self.warehouse.replace_date_range(df, FACT, "date", lo, hi, sort_by=FACT_SORT, gathered=True)
         return self.fact()
 
     def fact(self) -> DataFrame:

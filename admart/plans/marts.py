@@ -112,15 +112,23 @@ def fact_grain(events: DataFrame, dim_pubs: DataFrame) -> DataFrame:
     )
 
 
-def fact_daily(events: DataFrame, dim_pubs: DataFrame) -> DataFrame:
+def fact_daily(events: DataFrame, dim_pubs: DataFrame, parts_per_date: int | None = None) -> DataFrame:
     """The daily fact: staged events grouped at the reporting grain.
 
     The publisher lookup is joined first and the events are aggregated once on
     the final grain (all measures add up), so there is a single shuffle, with
     map-side partial aggregation absorbing hot publishers.  The key is hashed
     after aggregation, once per fact row.
+
+    For a table stored by date, ``parts_per_date`` gathers the events by date
+    first, each date in that many parts.  The same shuffle then serves the
+    groups and the files.
     """
-    grouped = fact_grain(events, dim_pubs).groupBy(*FACT_DIMENSIONS).agg(*event_measures())
+    rows, dims = fact_grain(events, dim_pubs), FACT_DIMENSIONS
+    if parts_per_date:
+        part = F.pmod(F.xxhash64(*FACT_DIMENSIONS), F.lit(parts_per_date))
+        rows, dims = rows.withColumn("_part", part).repartition("date", "_part"), [*FACT_DIMENSIONS, "_part"]
+    grouped = rows.groupBy(*dims).agg(*event_measures())
     return grouped.withColumn("unique_key", surrogate_key(FACT_KEY_PARTS)).select(*FACT_COLUMNS)
 
 

@@ -2,8 +2,8 @@
 
 Tables are managed, so dropping a table or a partition also removes its
 files.  A date-partitioned table supports replacing a date range: the
-recomputed rows are stored first, then replace the partitions they fall in, and
-last the range's dates that no longer have rows are dropped.  A query that
+recomputed rows replace the partitions they fall in once all are written, and
+then the range's dates that no longer have rows are dropped.  A query that
 fails leaves the table as it was, and repeating a replacement changes nothing.
 One writer at a time is assumed, as with the daily schedule.
 """
@@ -18,8 +18,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from admart.session import stored
+from admart.operators.joins import input_bytes
 
+PART_BYTES = 32 * 1024 * 1024
 _IDENT = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
 
@@ -83,6 +84,7 @@ class Warehouse:
         partition_by: str | None = None,
         sort_by: Sequence[str] = (),
         overwrite: bool = False,
+        gathered: bool = False,
     ) -> None:
         """Append rows; positional, so columns are put in the table's order first.
 
@@ -90,11 +92,12 @@ class Warehouse:
 
         Partitioned writes are rebalanced on the partition column (adaptive
         execution splits large dates into several tasks) and sorted within
-        each file for min/max skipping.
+        each file for min/max skipping.  ``gathered`` rows come together by
+        partition column from their query, so they are not moved again.
         """
         target = self.spark.table(self.name(table)).columns
         shaped = df.select(*target)
-        if partition_by:
+        if partition_by and not gathered:
             shaped = shaped.hint("rebalance", partition_by)
         if sort_by:
             shaped = shaped.sortWithinPartitions(*sort_by)
@@ -109,6 +112,7 @@ class Warehouse:
         table: str,
         partition_by: str | None = None,
         sort_by: Sequence[str] = (),
+        gathered: bool = False,
     ) -> DataFrame:
         """Rebuild a whole table from its query; returns the stored table in ``df``'s column order.
 
@@ -118,7 +122,7 @@ class Warehouse:
         """
         side = f"{table}__next"
         self.create(df, side, partition_by)
-        self.append(df, side, partition_by, sort_by)
+        self.append(df, side, partition_by, sort_by, gathered=gathered)
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
         self.spark.sql(f"ALTER TABLE {self.name(side)} RENAME TO {self.name(table)}")
         self.spark.catalog.refreshTable(self.name(table))
@@ -129,6 +133,11 @@ class Warehouse:
         rows = self.spark.sql(f"SHOW PARTITIONS {self.name(table)}").collect()
         return [r[0] for r in rows]
 
+    def parts_per_date(self, table: str) -> int:
+        """In how many parts to gather the rows of one date, for tasks that each read about ``PART_BYTES`` of files."""
+        dates = max(1, len(self.partitions(table)))
+        return 1 + (input_bytes(self.read(table)) or 0) // (dates * PART_BYTES)
+
     def drop_dates(self, table: str, column: str, lo: str | dt.date, hi: str | dt.date) -> None:
         """Drop the stored partitions of ``column`` dated in ``[lo, hi]``."""
         lo_d, hi_d = _as_date(lo), _as_date(hi)
@@ -147,16 +156,20 @@ class Warehouse:
             self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS {specs}")
 
     def replace_dates(
-        self, df: DataFrame, table: str, column: str, dates: list[dt.date], sort_by: Sequence[str] = ()
+        self, df: DataFrame, table: str, column: str, dates: list[dt.date], sort_by: Sequence[str] = (), gathered: bool = False
     ) -> None:
         """Replace the partitions of an explicit set of dates (rows of other dates are rejected)."""
         if not dates:
             return
-        fresh = stored(df.filter(F.col(column).isin(*[F.lit(d) for d in dates])), "dates")
-        filled = {r[0] for r in fresh.select(column).distinct().collect()}
-        if filled:
-            self.append(fresh, table, column, sort_by, overwrite=True)
-        self.drop_partitions(table, column, [d.isoformat() for d in dates if d not in filled])
+        before = self._files(table, column, dates)
+        self.append(df.filter(F.col(column).isin(*[F.lit(d) for d in dates])), table, column, sort_by, overwrite=True, gathered=gathered)
+        # A date that keeps a file from before got no rows.
+        kept = before & self._files(table, column, dates)
+        self.drop_partitions(table, column, sorted({re.search(f"/{column}=([^/]*)/", f)[1] for f in kept}))
+
+    def _files(self, table: str, column: str, dates: list[dt.date]) -> set[str]:
+        """The files that hold the rows of some dates, from the table's listing."""
+        return set(self.read(table).filter(F.col(column).isin(*[F.lit(d) for d in dates])).inputFiles())
 
     def replace_date_range(
         self,
@@ -166,6 +179,7 @@ class Warehouse:
         lo: str | dt.date,
         hi: str | dt.date,
         sort_by: Sequence[str] = (),
+        gathered: bool = False,
     ) -> None:
         """Replace a date range with its recomputed rows.
 
@@ -173,4 +187,4 @@ class Warehouse:
         touched.  Dates in the range that get no new rows end up empty, and
         running the same replacement again gives the same table.
         """
-        self.replace_dates(df, table, column, _days(_as_date(lo), _as_date(hi)), sort_by)
+        self.replace_dates(df, table, column, _days(_as_date(lo), _as_date(hi)), sort_by, gathered)

@@ -1,13 +1,14 @@
 """Stored tables: date-range replacement, incremental runs and the daily schedule."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from admart.config import RunConfig
-from admart.plans import jobs, upsert
-from admart.session import new_work_dir
+from admart.plans import jobs, marts, upsert
+from admart.session import checkpoint_root, new_work_dir
 from admart.sources.warehouse import Warehouse
 from builders import event, raw_tables
 
@@ -30,6 +31,35 @@ def test_replace_date_range_keeps_other_dates_and_empties_window_dates(spark):
         assert rows(wh.read("t"), "x", "d") == [(1, dt.date(2026, 3, 1)), (9, dt.date(2026, 3, 2))]
 
 
+def test_replaced_dates_are_written_only_once(spark):
+    wh = Warehouse(spark, new_work_dir(spark, "test-once"))
+    wh.replace_table(spark.createDataFrame([(1, dt.date(2026, 3, 1))], "x int, d date"), "t", "d")
+    evaluated = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            evaluated.add(len(batch))
+            yield batch
+
+    new = spark.createDataFrame([(9, dt.date(2026, 3, 2))], "x int, d date").mapInPandas(count, "x int, d date")
+    folders = set(os.listdir(checkpoint_root(spark).removeprefix("file:")))
+    wh.replace_date_range(new, "t", "d", "2026-03-01", "2026-03-02")
+    assert rows(wh.read("t"), "x") == [(9,)]
+    assert evaluated.value == 1
+    assert set(os.listdir(checkpoint_root(spark).removeprefix("file:"))) == folders
+
+
+def test_stored_fact_is_grouped_and_gathered_by_date_in_one_shuffle(spark):
+    mart = mart_with(spark, [event(f"e{i}", at=f"2026-03-{20 + i % 5} 10:00:00", country=None if i % 3 else "US") for i in range(40)])
+    mart.build_dimensions(["dim_publishers"])
+    events = mart.full_events(RUN)
+    plain = marts.fact_daily(events, mart.dim_publishers())
+    gathered = marts.fact_daily(events, mart.dim_publishers(), 3)
+    plan = gathered._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "hashpartitioning(date" in plan
+    assert sorted(map(str, gathered.collect())) == sorted(map(str, plain.collect()))
+
+
 def mart_with(spark, events):
     return jobs.Mart(Warehouse(spark, new_work_dir(spark, "test-mart")), raw_tables(spark, events))
 
