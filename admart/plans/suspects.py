@@ -52,7 +52,10 @@ def isolate_suspect_traffic(warehouse: Warehouse, models: Models) -> DataFrame:
     apart = judged.select("event_id", F.explode("reasons").alias("reason"), "event_date", "publisher_id", "revenue_usd")
     suspects = warehouse.replace_table(apart, "suspect_events")
     trusted = warehouse.replace_table(
-        marts.fact_daily(judged.filter(F.size("reasons") == 0), models.dim_publishers), "fct_trusted_events_daily", "date"
+        marts.fact_daily(judged.filter(F.size("reasons") == 0), models.dim_publishers, warehouse.parts_per_date("stg_ad_events")),
+        "fct_trusted_events_daily",
+        "date",
+        gathered=True,
     )
     kept = trusted.agg(F.sum("ad_requests")).first()[0] or 0
     set_aside, total = suspects.select("event_id").distinct().count(), staged.count()
