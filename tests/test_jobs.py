@@ -130,6 +130,34 @@ def test_replay_resumes_after_a_stop(spark):
     assert sum(r[1] for r in expected) == 20
 
 
+def test_one_pass_stages_what_each_run_of_a_schedule_stages_by_itself(spark, monkeypatch):
+    # "a" moves out of the window, back, and past the run; "b" has exact repeats; "c" loads late.
+    events = [event("a", at="2026-03-05 10:00:00", loaded="2026-03-05 11:00:00"),
+              event("a", at="2026-03-02 10:00:00", loaded="2026-03-11 11:00:00", revenue="0.030000"),
+              event("a", at="2026-03-13 20:00:00", loaded="2026-03-13 11:00:00", revenue="0.040000"),
+              event("b", at="2026-03-10 10:00:00"), event("b", at="2026-03-10 10:00:00"),
+              event("b", at="2026-03-10 10:00:00", revenue="0.020000"),
+              event("c", at="2026-03-04 10:00:00", loaded="2026-03-14 17:00:00"),
+              event("d", at="2026-03-31 10:00:00", loaded="2026-03-09 10:00:00"),
+              event("d", at="2026-03-09 10:00:00", loaded="2026-03-08 10:00:00")]
+    mart = mart_with(spark, events)
+    plain = mart_with(spark, events)
+    plain.build_dimensions(("dim_publishers",))
+    runs = [RunConfig(as_of=f"2026-03-{day} 18:00:00", start_date="2026-03-01") for day in range(10, 17)]
+    plain.full_events(runs[0], loaded_only=True)
+    plain.full_fact()
+    for run in runs[1:]:
+        plain.incremental_events(run, loaded_only=True)
+        plain.incremental_fact(run)
+    passes = []
+    stage_runs = jobs.staging.stage_runs
+    monkeypatch.setattr(jobs.staging, "stage_runs", lambda *a: passes.append(1) or stage_runs(*a))
+    replayed = jobs.daily_run_replay(mart, dt.date(2026, 3, 10), dt.date(2026, 3, 16), "2026-03-01")
+    assert sorted(map(str, mart.events().collect())) == sorted(map(str, plain.events().collect()))
+    assert sorted(map(str, replayed.collect())) == sorted(map(str, plain.fact().collect()))
+    assert passes == [1]
+
+
 def test_upsert_merges_batches_compacts_and_resumes(spark):
     from admart.operators.dedup import latest_by_key
 
