@@ -97,12 +97,12 @@ class Mart:
     def full_events(self, run: RunConfig, loaded_only: bool = False) -> DataFrame:
         """Recreate staged events from every copy dated from ``run.start_date``."""
         df = staging.stage_events(self.visible(run, loaded_only), run, "full")
-        return self.warehouse.replace_table(df, EVENTS, "event_date", EVENT_SORT)
+        return self.warehouse.replace_table(self.warehouse.in_parts(df), EVENTS, "event_date", EVENT_SORT, gathered=True)
 
     def incremental_events(self, run: RunConfig, loaded_only: bool = False) -> DataFrame:
         """Replace the lookback window's dates of staged events."""
         df = staging.stage_events(self.visible(run, loaded_only), run, "incremental")
-        self.warehouse.replace_date_range(df, EVENTS, "event_date", *run.window, sort_by=EVENT_SORT)
+        self.warehouse.replace_date_range(self.warehouse.in_parts(df), EVENTS, "event_date", *run.window, sort_by=EVENT_SORT, gathered=True)
         return self.events()
 
     def backfill_events(
@@ -110,7 +110,7 @@ class Mart:
     ) -> DataFrame:
         """Recompute an explicit past date range of staged events and replace it."""
         df = staging.stage_events(self.visible(run, loaded_only), run, dates=(lo, hi))
-        self.warehouse.replace_date_range(df, EVENTS, "event_date", lo, hi, sort_by=EVENT_SORT)
+        self.warehouse.replace_date_range(self.warehouse.in_parts(df), EVENTS, "event_date", lo, hi, sort_by=EVENT_SORT, gathered=True)
         return self.events()
 
     def events(self) -> DataFrame:

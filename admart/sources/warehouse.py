@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from admart.operators.joins import input_bytes
 
 PART_BYTES = 32 * 1024 * 1024
+LEAST_BYTES = 4 * 1024 * 1024
 _IDENT = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
 
@@ -93,7 +94,8 @@ class Warehouse:
         Partitioned writes are rebalanced on the partition column (adaptive
         execution splits large dates into several tasks) and sorted within
         each file for min/max skipping.  ``gathered`` rows come together by
-        partition column from their query, so they are not moved again.
+        partition column from their query, or ``in_parts``, so they are not
+        moved again.
         """
         target = self.spark.table(self.name(table)).columns
         shaped = df.select(*target)
@@ -138,6 +140,15 @@ class Warehouse:
         dates = max(1, len(self.partitions(table)))
         return 1 + (input_bytes(self.read(table)) or 0) // (dates * PART_BYTES)
 
+    def in_parts(self, df: DataFrame) -> DataFrame:
+        """``df`` in few enough tasks that each may write a file for every date, so its rows need not be moved by date.
+
+        Every core gets as many tasks as keep the files read for one under
+        ``PART_BYTES``; small tables get fewer tasks than there are cores.
+        """
+        size, cores = input_bytes(df) or 0, self.spark.sparkContext.defaultParallelism
+        return df.coalesce(min(cores * (1 + size // (cores * PART_BYTES)), 1 + size // LEAST_BYTES))
+
     def drop_dates(self, table: str, column: str, lo: str | dt.date, hi: str | dt.date) -> None:
         """Drop the stored partitions of ``column`` dated in ``[lo, hi]``."""
         lo_d, hi_d = _as_date(lo), _as_date(hi)

@@ -250,3 +250,12 @@ def test_repair_replaces_only_wrong_dates_and_equals_a_full_refresh(spark):
     assert {r.day for r in mart.warehouse.read(jobs.REPAIRED).collect()} == wrong
     assert rows(jobs.repair_late_dates(mart, RUN, loaded_only=True), "date", "ad_requests") == repaired
     assert mart.warehouse.read(jobs.REPAIRED).count() == 0
+
+
+def test_staged_events_are_moved_once_on_their_way_to_the_table(spark, monkeypatch):
+    mart = mart_with(spark, [event("a", at="2026-03-10 10:00:00"), event("b", at="2026-03-11 10:00:00")])
+    written = []
+    append = Warehouse.append
+    monkeypatch.setattr(Warehouse, "append", lambda self, df, table, *a, **k: written.append((table, k.get("gathered"))) or append(self, df, table, *a, **k))
+    assert mart.full_events(RUN).count() == 2
+    assert written == [(f"{jobs.EVENTS}__next", True)]
