@@ -33,7 +33,6 @@ END_OF_TEXT = b""
 # Word classes are handled in stretches of this length, side by side.
 STRETCH = 64
 BATCH_TOKENS = 250_000
-WARM_UP_TEXTS = 3000
 
 
 @dataclass(frozen=True)
@@ -211,19 +210,33 @@ def _batches(texts: pd.Series, known: WordCounts) -> Iterator[tuple[list[np.ndar
         yield held, others
 
 
-def baum_welch_step(texts: DataFrame, known: WordCounts, model: HiddenMarkovModel) -> HiddenMarkovModel:
+def class_sequences(texts: DataFrame, known: WordCounts) -> DataFrame:
+    """``classes``: the word classes of every text as packed 32-bit numbers, stored, so that no round of training splits a text again."""
+    shared = texts.sparkSession.sparkContext.broadcast(known)
+
+    @F.pandas_udf("binary")
+    def encode(column: pd.Series) -> pd.Series:
+        counts = shared.value
+        return pd.Series([counts.classes(text)[0].astype("<i4").tobytes() for text in column], dtype=object)
+
+    return stored(texts.select(encode("text").alias("classes")), "classes")
+
+
+def baum_welch_step(sequences: DataFrame, known: WordCounts, model: HiddenMarkovModel) -> HiddenMarkovModel:
     """One round of training: expected counts from every partition, summed by Spark, give the next model."""
-    shared = texts.sparkSession.sparkContext.broadcast((known, model))
+    shared = sequences.sparkSession.sparkContext.broadcast(model)
     size, n = len(model.start), known.n_classes
     names = [f"s{i}" for i in range(size)]
 
     def expect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts, current = shared.value
+        current = shared.value
         total = np.zeros((n + size + 1, size))
         for batch in batches:
-            for held, _ in _batches(batch["text"], counts):
-                classes = np.concatenate(held)
-                first, moves, tokens = current.expected_counts(classes, np.array([len(h) for h in held]))
+            lengths = batch["classes"].map(len).to_numpy(dtype=np.int64) // 4
+            group = (np.cumsum(lengths) - lengths) // BATCH_TOKENS
+            for _, held in batch["classes"].groupby(group):
+                classes = np.frombuffer(b"".join(held), dtype="<i4").astype(np.int64)
+                first, moves, tokens = current.expected_counts(classes, held.map(len).to_numpy(dtype=np.int64) // 4)
                 for s in range(size):
                     total[:n, s] += np.bincount(classes, weights=tokens[:, s], minlength=n)
                 total[n : n + size] += moves
@@ -231,7 +244,7 @@ def baum_welch_step(texts: DataFrame, known: WordCounts, model: HiddenMarkovMode
         rows = np.flatnonzero(total.any(axis=1))
         yield pd.DataFrame(total[rows], columns=names).assign(row=rows)[["row", *names]]
 
-    summed = texts.mapInPandas(expect, "row long, " + ", ".join(f"{c} double" for c in names)).groupBy("row").agg(*[F.sum(c).alias(c) for c in names]).toPandas()
+    summed = sequences.mapInPandas(expect, "row long, " + ", ".join(f"{c} double" for c in names)).groupBy("row").agg(*[F.sum(c).alias(c) for c in names]).toPandas()
     total = np.zeros((n + size + 1, size))
     total[summed["row"].to_numpy(dtype=np.int64)] = summed[names].to_numpy()
     return _estimate(total[-1], total[n : n + size], total[:n], known)
@@ -246,11 +259,14 @@ def _estimate(first: np.ndarray, moves: np.ndarray, tokens: np.ndarray, known: W
     return HiddenMarkovModel((first + 1) / (first + 1).sum(), move / move.sum(axis=1, keepdims=True), emission / emission.sum(axis=0))
 
 
-def _first_model(sample: DataFrame, known: WordCounts) -> HiddenMarkovModel:
-    """States that start from the words of texts unlike one another: each next text is the one the states so far expect least."""
+def _first_model(sequences: DataFrame, known: WordCounts) -> HiddenMarkovModel:
+    """Where training starts: states from the words of texts unlike one another, each next one the text that the states so far expect least.
+
+    No count of these texts stays in the model: every round counts all texts anew.
+    """
     shares = []
-    for r in sample.orderBy(F.xxhash64("text")).limit(300).collect():
-        classes, counts = np.unique(known.classes(r["text"])[0], return_counts=True)
+    for r in sequences.orderBy(F.xxhash64("classes")).limit(300).collect():
+        classes, counts = np.unique(np.frombuffer(r["classes"], dtype="<i4"), return_counts=True)
         if counts.sum() > 30:
             shares.append((classes, np.sqrt(counts / counts.sum())))
     chosen: list[np.ndarray] = []
@@ -261,12 +277,10 @@ def _first_model(sample: DataFrame, known: WordCounts) -> HiddenMarkovModel:
     return replace(_estimate(np.zeros(STATES), np.zeros((STATES, STATES)), tokens, known), move=np.full((STATES, STATES), 0.05 / (STATES - 1)) + np.eye(STATES) * (0.95 - 0.05 / (STATES - 1)))
 
 
-def train_hidden_markov_model(texts: DataFrame, known: WordCounts, warm_up: int = 6, rounds: int = 2) -> HiddenMarkovModel:
-    """``warm_up`` rounds over about ``WARM_UP_TEXTS`` texts chosen by hash, then ``rounds`` over every text."""
-    share = min(1.0, WARM_UP_TEXTS / max(1.0, known.counts[0]))
-    sample = stored(texts.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(share * (1 << 20))), "warm-up")
-    steps = [sample] * warm_up + [texts] * rounds
-    return reduce(lambda model, rows: baum_welch_step(rows, known, model), steps, _first_model(sample, known))
+def train_hidden_markov_model(texts: DataFrame, known: WordCounts, rounds: int = 8) -> HiddenMarkovModel:
+    """``rounds`` of Baum-Welch, each over every text."""
+    sequences = class_sequences(texts, known)
+    return reduce(lambda model, _: baum_welch_step(sequences, known, model), range(rounds), _first_model(sequences, known))
 
 
 def score_texts(docs: DataFrame, training: Column, text: str = "text") -> DataFrame:

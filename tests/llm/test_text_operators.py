@@ -101,6 +101,16 @@ def test_model_beats_word_counts_on_held_out_texts_and_scores_repeated_rows_alik
     assert all(r.n_known == 0 and r.train_tokens == 0 for r in untrained)
 
 
+def test_every_round_of_training_counts_every_text(spark, monkeypatch):
+    # Made-up texts, more than one small sample would hold.
+    texts = spark.range(4000).select(F.concat(F.lit("text number "), F.col("id")).cast("binary").alias("text"))
+    known = markov.summarise_counts(markov.count_words(texts))
+    seen = []
+    monkeypatch.setattr(markov, "baum_welch_step", lambda rows, known, model: seen.append(rows.count()) or model)
+    markov.train_hidden_markov_model(texts, known)
+    assert seen and set(seen) == {4000}
+
+
 def components(prints, bits):
     """Brute force: the smallest key that steps of at most ``bits`` reach."""
     label = dict(prints)
