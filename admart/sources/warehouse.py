@@ -22,6 +22,8 @@ from admart.operators.joins import input_bytes
 
 PART_BYTES = 32 * 1024 * 1024
 LEAST_BYTES = 4 * 1024 * 1024
+# Event ids are random letters and digits, which zstd stores in about half the bytes that snappy takes.
+COMPRESSION = "zstd"
 _IDENT = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
 
@@ -74,9 +76,9 @@ class Warehouse:
         cols = [c for c in df.columns if c != partition_by] + ([partition_by] if partition_by else [])
         shaped = df.select(*cols)
         # An overwrite then replaces only the partitions it has rows for.
-        part = f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY (`{partition_by}`)" if partition_by else ""
+        part = f", partitionOverwriteMode 'dynamic') PARTITIONED BY (`{partition_by}`)" if partition_by else ")"
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
-        self.spark.sql(f"CREATE TABLE {self.name(table)} ({_ddl(shaped)}) USING parquet {part}")
+        self.spark.sql(f"CREATE TABLE {self.name(table)} ({_ddl(shaped)}) USING parquet OPTIONS (compression '{COMPRESSION}'{part}")
 
     def append(
         self,

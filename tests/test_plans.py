@@ -48,3 +48,13 @@ def test_fact_shuffles_events_once_to_deduplicate_and_once_to_aggregate(spark, d
     assert plan.count("Exchange hashpartitioning") == 3
     assert plan.count("BroadcastExchange") == 1
     assert "WindowGroupLimit" in plan
+
+
+def test_stored_tables_are_compressed_with_zstd(spark):
+    from admart.session import new_work_dir
+    from admart.sources.warehouse import Warehouse
+
+    wh = Warehouse(spark, new_work_dir(spark, "test-zstd"))
+    rows = spark.range(3).selectExpr("id", "date '2026-03-01' AS day")
+    for stored in (wh.replace_table(rows, "plain"), wh.replace_table(rows, "dated", "day")):
+        assert all(".zstd." in f for f in stored.inputFiles()) and stored.count() == 3
