@@ -158,6 +158,19 @@ def test_one_pass_stages_what_each_run_of_a_schedule_stages_by_itself(spark, mon
     assert passes == [1]
 
 
+def test_upsert_moves_only_the_stored_events_that_a_small_log_has_again(spark):
+    old = [event(e, loaded="2026-03-26 00:00:00") for e in ("changed", "kept", "stale")]
+    later = [event(e, device="mobile", loaded=f"2026-03-{day} 00:00:00") for e, day in (("changed", 27), ("new", 27), ("stale", 25))]
+    log = upsert.CopyLog(Warehouse(spark, new_work_dir(spark, "test-upsert")))
+    upsert.upsert_by_load_date(log, raw_tables(spark, old).events)
+    log.compact()
+    upsert.upsert_by_load_date(log, raw_tables(spark, old + later).events)
+    current = log.current()
+    expected = [("changed", "mobile"), ("kept", "desktop"), ("new", "mobile"), ("stale", "desktop")]
+    assert sorted((r.event_id, r.device_type) for r in current.collect()) == expected
+    assert "LeftAnti" in current._jdf.queryExecution().executedPlan().toString()
+
+
 def test_upsert_merges_batches_compacts_and_resumes(spark):
     from admart.operators.dedup import latest_by_key
 
